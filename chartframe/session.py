@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,9 +51,15 @@ def work_dir(spark: SparkSession) -> str:
     return current
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """A fixed output folder for ``job`` below the shared work folder."""
-    return _join(work_dir(spark), "chartframe-output", job)
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A fixed output folder for ``job`` below the shared work folder.
+
+    With ``source`` (the input location) the folder is specific to that input,
+    so reruns over the same input find their earlier state and different
+    inputs never mix.
+    """
+    name = job if source is None else f"{job}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+    return _join(work_dir(spark), "chartframe-output", name)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
