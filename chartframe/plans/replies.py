@@ -50,19 +50,21 @@ def parse_replies(df: DataFrame, id_col: str, text_col: str, fields: Sequence[st
 
     Items that are not objects, and missing or null keys, give null fields. A
     reply that does not parse, or is neither an object nor a list, gives one
-    row with ``valid`` false.
+    row with ``valid`` false. Each reply is parsed once; the later steps read
+    the parsed column.
     """
-    items = J.as_items(parsed_reply(F.col(text_col)))
+    parsed = df.select(F.col(id_col), parsed_reply(F.col(text_col)).alias("_v"))
+    listed = parsed.select(F.col(id_col), J.as_items(F.col("_v")).alias("_items"))
     entries = F.transform(
-        items, lambda it: F.struct(*[J.as_text(J.field(it, k)).alias(k) for k in fields])
+        F.col("_items"), lambda it: F.struct(*[J.as_text(J.field(it, k)).alias(k) for k in fields])
     )
     invalid = F.array(F.struct(*[F.lit(None).cast("string").alias(k) for k in fields]))
-    rows = df.select(
+    rows = listed.select(
         F.col(id_col),
-        F.when(items.isNull(), F.lit(False)).otherwise(F.lit(True)).alias("valid"),
-        F.coalesce(entries, invalid).alias("_items"),
+        F.col("_items").isNotNull().alias("valid"),
+        F.coalesce(entries, invalid).alias("_rows"),
     )
-    exploded = rows.select(F.col(id_col), "valid", F.posexplode("_items").alias("_pos", "_it"))
+    exploded = rows.select(F.col(id_col), "valid", F.posexplode("_rows").alias("_pos", "_it"))
     return exploded.select(
         F.col(id_col),
         F.when(F.col("valid"), (F.col("_pos") + 1).cast("int")).alias("position"),
@@ -82,14 +84,16 @@ def normalize_goals(df: DataFrame, id_col: str, reply_col: str, questions_col: s
     with no goal gives a single row with source 'error'.
     Output: ``(id, position, goal_index, question, rationale, suggested_chart, source)``.
     """
-    items = J.as_items(parsed_reply(F.col(reply_col)))
-    placed = F.transform(items, lambda it, i: F.struct(i.alias("place"), it.alias("item")))
+    parsed = df.select(F.col(id_col), F.col(questions_col).alias("_q"), parsed_reply(F.col(reply_col)).alias("_v"))
+    listed = parsed.select(F.col(id_col), "_q", J.as_items(F.col("_v")).alias("_items"))
 
     def is_goal(g: Column) -> Column:
         return J.has_key(g["item"], "index") & J.has_key(g["item"], "question") & J.has_key(g["item"], "rationale")
 
-    goals = F.filter(placed, is_goal)
-    questions = F.col(questions_col)
+    placed = F.transform(F.col("_items"), lambda it, i: F.struct(i.alias("place"), it.alias("item")))
+    goals_df = listed.select(F.col(id_col), "_q", F.filter(placed, is_goal).alias("_goals"))
+    questions = F.col("_q")
+    goals = F.col("_goals")
 
     def goal_row(g: Column, with_questions: bool) -> Column:
         item = g["item"]
@@ -133,7 +137,7 @@ def normalize_goals(df: DataFrame, id_col: str, reply_col: str, questions_col: s
         .when(has_goals, F.transform(goals, lambda g: goal_row(g, False)))
         .otherwise(error)
     )
-    out = df.select(F.col(id_col), F.posexplode(rows).alias("_pos", "_g"))
+    out = goals_df.select(F.col(id_col), F.posexplode(rows).alias("_pos", "_g"))
     return out.select(F.col(id_col), (F.col("_pos") + 1).cast("int").alias("position"), "_g.*")
 
 
