@@ -249,10 +249,9 @@ def parse_upload(file_name: str | None, encoding: str | None, content: bytes | N
         if fmt == "json":
             doc = parse_json_document(decode(data, encoding))
             records, all_objects = json_records(doc)
-            if not all_objects:
-                raise Unreadable("not an object or an array of objects")
             header = [k for k, _ in records[0]] if records else []
-            return ParsedFile(fmt, "loaded", header=header, records=records)
+            # A document that parses keeps its object records even when it cannot load as a table.
+            return ParsedFile(fmt, "loaded" if all_objects else "unreadable", header=header, records=records)
         sheet = parse_xlsx(data)
         if not sheet:
             return ParsedFile(fmt, "loaded", header=[], rows=[])

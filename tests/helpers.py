@@ -26,7 +26,7 @@ def assert_same_rows(got, want, tol=1e-6):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(x), abs(y)), (a, b)
+                assert x == y or abs(x - y) <= tol * max(1.0, abs(x), abs(y)), (a, b)
             else:
                 assert x == y, (a, b)
 
