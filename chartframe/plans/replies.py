@@ -284,23 +284,21 @@ def audit_specs(
             "bad_columns_only",
         ),
     ]
-    # Stage 3: the first failing rule, in order.
-    first = F.lit(None).cast("int")
-    for k in reversed(range(len(checks))):
-        first = F.when(F.coalesce(checks[k][0], F.lit(False)), F.lit(k)).otherwise(first)
-    ruled = staged.select("*", first.alias("_rule"))
+    # Stage 3: the first failing rule, in order (1-based; 0 when every rule passes).
+    fails = F.array(*[F.coalesce(cond, F.lit(False)) for cond, _, _ in checks])
+    ruled = staged.select("*", F.array_position(fails, True).alias("_rule"))
     rule = F.col("_rule")
-    error: Column = F.lit(None).cast("string")
-    kind: Column = F.lit("ok")
-    for k, (_, message, name) in enumerate(checks):
-        error = F.when(rule == k, message).otherwise(error)
-        kind = F.when(rule == k, F.lit(name)).otherwise(kind)
+    # Stage 4: message and rule name, each a single lookup by rule number.
+    error = F.when(rule > 0, F.element_at(F.array(*[message for _, message, _ in checks]), rule.cast("int")))
+    kind = F.when(rule > 0, F.element_at(F.array(*[F.lit(name) for _, _, name in checks]), rule.cast("int"))).otherwise(
+        F.lit("ok")
+    )
 
     order_txt = J.as_text(sort_order)
     norm_order = F.when(
         _truthy(sort_order) & ~(_is_string(sort_order) & F.lower(order_txt).isin(*SORT_ORDERS)), F.lit("asc")
     ).otherwise(order_txt)
-    ok = rule.isNull()
+    ok = rule == 0
     out_fields = [
         J.as_text(chart).alias("chart"),
         J.as_text(x).alias("x"),
