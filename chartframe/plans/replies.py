@@ -214,7 +214,7 @@ def _limit(v: Column) -> Column:
 
 def audit_specs(
     specs: DataFrame,
-    dataset_columns: Mapping[str, Sequence[str]],
+    dataset_columns: Mapping[str, Sequence[str]] | DataFrame,
     id_col: str = "spec_id",
     json_col: str = "spec_json",
     dataset_col: str = "dataset",
@@ -226,17 +226,25 @@ def audit_specs(
     ``(id, chart, x, y, agg, sort_by, sort_order, columns_only, limit, error)``,
     with every field null when there is an error. ``with_kind`` adds
     ``error_kind``, a short name of the rule that failed ('ok' when none).
-    The dataset-to-columns map comes from table schemas, so it is a literal
-    expression of known size rather than a joined table.
+    ``dataset_columns`` maps each dataset to its column names: a literal map
+    (from table schemas, of known size) or a DataFrame ``(<dataset_col>, columns)``
+    joined on the dataset key, for per-file column lists.
     """
-    cols_map = F.create_map(
-        *[x for name, cols in dataset_columns.items() for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))]
-    ) if dataset_columns else F.create_map().cast("map<string,array<string>>")
     keep = [F.col(id_col)] + ([F.col(dataset_col)] if with_kind else [])
+    if isinstance(dataset_columns, DataFrame):
+        # Per-row column lists (for example one per uploaded file), joined on the dataset key.
+        with_cols = specs.join(dataset_columns.withColumnRenamed("columns", "_cols"), dataset_col, "left")
+        columns_expr = F.col("_cols")
+    else:
+        cols_map = F.create_map(
+            *[x for name, cols in dataset_columns.items() for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))]
+        ) if dataset_columns else F.create_map().cast("map<string,array<string>>")
+        with_cols = specs
+        columns_expr = cols_map[F.col(dataset_col)]
     # Stage 1: parse each spec once.
-    parsed = specs.select(
+    parsed = with_cols.select(
         *keep,
-        F.coalesce(cols_map[F.col(dataset_col)], F.array().cast("array<string>")).alias("_columns"),
+        F.coalesce(columns_expr, F.array().cast("array<string>")).alias("_columns"),
         parsed_reply(F.col(json_col)).alias("_v"),
     )
     v = F.col("_v")
