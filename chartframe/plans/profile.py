@@ -313,13 +313,20 @@ def tag_semantic_types(df: DataFrame, min_share: float = TAG_SHARE) -> DataFrame
 # ---------------------------------------------------------------- full summary
 
 
-def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42) -> DataFrame:
+def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: str = "default") -> DataFrame:
     """The full profile: ``column_name, ordinal, kind, std, min_value, max_value, num_unique_values, samples``.
 
     Kind, spread, range and cardinality come from one aggregation; the samples
-    from a second pass; the two per-column tables are joined on the ordinal.
+    from a second pass; the two per-column tables are joined on the column.
+    ``method='columns'`` returns only ``column_name, ordinal`` from the schema.
     """
     fields = df.schema.fields
+    if method == "columns":
+        return df.sparkSession.createDataFrame(
+            [(f.name, i + 1) for i, f in enumerate(fields)], "column_name string, ordinal int"
+        )
+    if method != "default":
+        raise ValueError(f"unknown profile method {method!r}")
     aggs = _kind_aggs(df)
     for i, f in enumerate(fields):
         c = quoted(f.name)
