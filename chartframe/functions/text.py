@@ -17,7 +17,7 @@ LIMIT_PATTERN = rf"(?i)(?<![\p{{L}}\p{{N}}_])(?:top|first|limit){WHITESPACE_CLAS
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing Unicode white space, as Python's ``str.strip()`` does."""
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def split_questions_array(text: Column, separators: str = ",\n") -> Column:

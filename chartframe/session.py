@@ -20,9 +20,15 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "chartframe") -> SparkSession:
-    """A local session with adaptive execution on, for tests and command-line use."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "chartframe", memory: str = "16g"
+) -> SparkSession:
+    """A local session with adaptive execution on, for tests and command-line use.
+
+    In local mode the driver JVM runs every task, so ``memory`` sizes the heap
+    all tasks share.
+    """
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
