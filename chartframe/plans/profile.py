@@ -138,21 +138,7 @@ def profile_samples(df: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
     limit before the shuffle, so no task ever holds a whole column.
     """
     fields = df.schema.fields
-    entries = [
-        F.struct(
-            F.lit(i).alias("ordinal"),
-            F.when(present(quoted(f.name), f.dataType), _text(quoted(f.name), f.dataType)).alias("text"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    cells = df.select(F.inline(F.array(*entries))).filter(F.col("text").isNotNull())
-    distinct = cells.groupBy("ordinal", "text").agg(F.lit(1).alias("_one")).drop("_one")
-    h = F.xxhash64(F.lit(seed), F.col("ordinal"), F.col("text"))
-    w = Window.partitionBy("ordinal").orderBy(h, F.col("text"))
-    picked = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
-    per_col = picked.groupBy("ordinal").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_rn", "text"))), lambda s: s["text"]).alias("samples")
-    )
+    per_col = samples_from_distinct(distinct_cells(df), n, seed)
     names = df.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(fields)], "ordinal int, column_name string"
     )
@@ -164,14 +150,21 @@ def profile_samples(df: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
 # ---------------------------------------------------------------- kinds
 
 
+DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{1,2} [A-Za-z]{3} [0-9]{4})$"  # cheap pre-test
+
+
 def date_text(c: Column) -> Column:
-    """True when trimmed text parses in one of :data:`DATE_FORMATS`."""
+    """True when trimmed text parses in one of :data:`DATE_FORMATS`.
+
+    A regular-expression test on the text's shape runs first, so long or
+    free-form text never reaches the (much slower) date parser.
+    """
     t = F.trim(c)
     parsed = [F.try_to_timestamp(t, F.lit(fmt)).isNotNull() for fmt in DATE_FORMATS]
     out = parsed[0]
     for p in parsed[1:]:
         out = out | p
-    return out
+    return F.when(t.rlike(DATE_SHAPE), out).otherwise(F.lit(False))
 
 
 def _kind_by_type(dtype: T.DataType) -> str | None:
@@ -247,13 +240,25 @@ TAG_RULES = (
 GENDER_VALUES = ("male", "female", "m", "f", "non-binary", "other")  # accepted gender spellings, any case
 
 
-def _tag_tests(c: Column, dtype: T.DataType, name: str) -> dict[str, Column]:
-    t = F.trim(c.cast("string"))
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"  # finite decimal or scientific text
+
+
+def _finite_number(c: Column, dtype: T.DataType) -> Column:
+    """The value as a finite double, or null (NaN and infinities fail numeric tests).
+
+    Text is converted only when it has the shape of a finite number, so free
+    text never reaches the (slow, failing) conversion.
+    """
     if is_numeric(dtype):
-        num = c.cast("double")
+        v = c.cast("double")
     else:
-        num = t.try_cast("double")
-    num = F.when(~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
+        t = F.trim(c)
+        v = F.when(t.rlike(NUMBER_SHAPE), t.try_cast("double"))
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+
+def _tag_tests(t: Column, num: Column, name: str) -> dict[str, Column]:
+    """The tag tests of one column, over its trimmed text ``t`` and finite numeric value ``num``."""
     lname = name.lower()
     tests: dict[str, Column] = {}
     for tag, pattern, hints in TAG_RULES:
@@ -265,7 +270,7 @@ def _tag_tests(c: Column, dtype: T.DataType, name: str) -> dict[str, Column]:
         elif pattern is not None:
             test = t.rlike(pattern)
         elif tag == "gender":
-            test = F.lower(t).isin(*GENDER_VALUES)
+            test = (F.length(t) <= max(len(g) for g in GENDER_VALUES)) & F.lower(t).isin(*GENDER_VALUES)
         elif tag == "latitude":
             test = num.between(-90, 90)
         elif tag == "longitude":
@@ -282,42 +287,91 @@ def tag_semantic_types(df: DataFrame, min_share: float = TAG_SHARE) -> DataFrame
     Tags, in order: email, url, ip address, zip code (name hint zip or postal),
     gender, latitude (name hint lat), longitude (name hint lon or lng), number.
     Booleans, dates, timestamps, nested values and empty columns get no tag.
-    All tests for all columns run in one aggregation.
+    Each column's trimmed text and numeric value are computed once in a
+    projection; the tests become 0/1 columns summed in one aggregation.
     """
-    aggs = []
-    plan: list[tuple[str, list[str]]] = []
-    for i, f in enumerate(df.schema.fields):
-        if isinstance(f.dataType, (T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType,
-                                   T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
-            plan.append((f.name, []))
-            continue
-        c = quoted(f.name)
-        aggs.append(F.count(c).alias(f"nn{i}"))
-        tags = []
-        for k, (tag, test) in enumerate(_tag_tests(c, f.dataType, f.name).items()):
-            aggs.append(F.count_if(c.isNotNull() & test).alias(f"t{i}_{k}"))
-            tags.append(tag)
-        plan.append((f.name, tags))
-    row = df.agg(*aggs) if aggs else df.limit(1).select(F.lit(1).alias("_x"))
+    skipped = (T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.ArrayType, T.MapType, T.StructType,
+               T.BinaryType)
+    tested = [(i, f) for i, f in enumerate(df.schema.fields) if not isinstance(f.dataType, skipped)]
+    prepared = df.select(
+        *[
+            x
+            for i, f in tested
+            for x in (
+                F.trim(quoted(f.name).cast("string")).alias(f"t{i}"),
+                _finite_number(quoted(f.name), f.dataType).alias(f"n{i}"),
+            )
+        ]
+    )
+    flags = []
+    plan: dict[int, list[str]] = {}
+    for i, f in tested:
+        t, num = F.col(f"t{i}"), F.col(f"n{i}")
+        flags.append(t.isNotNull().cast("int").alias(f"nn{i}"))
+        plan[i] = []
+        for k, (tag, test) in enumerate(_tag_tests(t, num, f.name).items()):
+            flags.append((t.isNotNull() & test).cast("int").alias(f"t{i}_{k}"))
+            plan[i].append(tag)
+    if flags:
+        names = [x for i in plan for x in [f"nn{i}"] + [f"t{i}_{k}" for k in range(len(plan[i]))]]
+        row = prepared.select(*flags).agg(*[F.sum(name).alias(name) for name in names])
+    else:
+        row = df.limit(1).select(F.lit(1).alias("_x"))
     entries = []
-    for i, (name, tags) in enumerate(plan):
+    for i, f in enumerate(df.schema.fields):
         tag: Column = F.lit(None).cast("string")
+        tags = plan.get(i, [])
         if tags:
             nn = F.col(f"nn{i}")
             for k in reversed(range(len(tags))):
                 tag = F.when((nn > 0) & (F.col(f"t{i}_{k}") >= F.lit(min_share) * nn), F.lit(tags[k])).otherwise(tag)
-        entries.append(F.struct(F.lit(name).alias("column_name"), tag.alias("tag")))
+        entries.append(F.struct(F.lit(f.name).alias("column_name"), tag.alias("tag")))
     return _unpivot(row, entries)
 
 
 # ---------------------------------------------------------------- full summary
 
 
+def _distinct_text(c: Column, dtype: T.DataType) -> Column:
+    """A value as text for distinct counting and samples; null when missing.
+
+    Floating zero is normalized so 0.0 and -0.0 count once, as they compare equal.
+    """
+    if is_floating(dtype):
+        c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
+    return F.when(c.isNotNull(), _text(c, dtype))
+
+
+def distinct_cells(df: DataFrame) -> DataFrame:
+    """``(ordinal, text)``: the distinct non-missing values of every column, 0-based ordinal.
+
+    One pass unpivots the rows; a partial aggregation drops repeats in each
+    task before the shuffle.
+    """
+    entries = [
+        F.struct(F.lit(i).alias("ordinal"), _distinct_text(quoted(f.name), f.dataType).alias("text"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    cells = df.select(F.inline(F.array(*entries))).filter(F.col("text").isNotNull())
+    return cells.groupBy("ordinal", "text").agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
+
+
+def samples_from_distinct(distinct: DataFrame, n: int, seed: int) -> DataFrame:
+    """``(ordinal, samples)``: the ``n`` distinct texts with the smallest seeded hash per column."""
+    h = F.xxhash64(F.lit(seed), F.col("ordinal"), F.col("text"))
+    w = Window.partitionBy("ordinal").orderBy(h, F.col("text"))
+    picked = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    return picked.groupBy("ordinal").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_rn", "text"))), lambda s: s["text"]).alias("samples")
+    )
+
+
 def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: str = "default") -> DataFrame:
     """The full profile: ``column_name, ordinal, kind, std, min_value, max_value, num_unique_values, samples``.
 
-    Kind, spread, range and cardinality come from one aggregation; the samples
-    from a second pass; the two per-column tables are joined on the column.
+    Two passes over the table, whatever its width: one plain aggregation for
+    kinds, spread and ranges, and one unpivot reduced to distinct (column, value)
+    pairs, from which both the distinct counts and the samples are taken.
     ``method='columns'`` returns only ``column_name, ordinal`` from the schema.
     """
     fields = df.schema.fields
@@ -327,10 +381,15 @@ def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: s
         )
     if method != "default":
         raise ValueError(f"unknown profile method {method!r}")
-    aggs = _kind_aggs(df)
+    distinct = distinct_cells(df)
+    uniques = distinct.groupBy(F.col("ordinal").alias("_i")).agg(F.count(F.lit(1)).alias("num_unique_values"))
+    samples = samples_from_distinct(distinct, n_samples, seed).withColumnRenamed("ordinal", "_i")
+
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = quoted(f.name)
-        aggs.append(F.count_distinct(_distinct_input(c, f.dataType)).alias(f"u{i}"))
+        if _kind_by_type(f.dataType) is None:
+            aggs += [F.count(c).alias(f"nn{i}"), F.count_if(date_text(c)).alias(f"dt{i}")]
         if is_numeric(f.dataType):
             fin = F.when(finite(c, f.dataType), c)
             aggs += [F.stddev_samp(fin.cast("double")).alias(f"s{i}"), F.min(fin).alias(f"lo{i}"), F.max(fin).alias(f"hi{i}")]
@@ -340,21 +399,33 @@ def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: s
     entries = []
     for i, f in enumerate(fields):
         has_range = is_numeric(f.dataType) or _is_temporal(f.dataType)
+        fixed = _kind_by_type(f.dataType)
         entries.append(
             F.struct(
+                F.lit(i).alias("_i"),
                 F.lit(f.name).alias("column_name"),
                 F.lit(i + 1).alias("ordinal"),
-                _kind_expr(df, i, f).alias("kind"),
+                (F.lit(fixed) if fixed else F.lit(None).cast("string")).alias("_fixed_kind"),
+                (F.col(f"nn{i}") if fixed is None else F.lit(None).cast("long")).alias("_nn"),
+                (F.col(f"dt{i}") if fixed is None else F.lit(None).cast("long")).alias("_dt"),
+                F.col("_rows").alias("_rows"),
                 (F.col(f"s{i}") if is_numeric(f.dataType) else F.lit(None).cast("double")).alias("std"),
                 (F.col(f"lo{i}").cast("string") if has_range else F.lit(None).cast("string")).alias("min_value"),
                 (F.col(f"hi{i}").cast("string") if has_range else F.lit(None).cast("string")).alias("max_value"),
-                F.col(f"u{i}").cast("long").alias("num_unique_values"),
             )
         )
     base = _unpivot(row, entries)
-    samples = profile_samples(df, n_samples, seed)
-    return base.join(samples, "column_name", "left").select(
-        "column_name", "ordinal", "kind", "std", "min_value", "max_value", "num_unique_values",
+    joined = base.join(uniques, "_i", "left").join(samples, "_i", "left")
+    dk = F.coalesce(F.col("num_unique_values"), F.lit(0))
+    kind = F.coalesce(
+        F.col("_fixed_kind"),
+        F.when(F.col("_nn") == 0, F.lit("category"))
+        .when(F.col("_dt") >= F.lit(DATE_SHARE) * F.col("_nn"), F.lit("date"))
+        .when(dk < F.lit(CATEGORY_RATIO) * F.col("_rows"), F.lit("category"))
+        .otherwise(F.lit("string")),
+    )
+    return joined.select(
+        "column_name", "ordinal", kind.alias("kind"), "std", "min_value", "max_value",
+        dk.cast("long").alias("num_unique_values"),
         F.coalesce("samples", F.array().cast("array<string>")).alias("samples"),
     )
-
