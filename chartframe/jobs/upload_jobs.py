@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartframe.session import output_dir
+from chartframe.session import fresh_dir, output_dir
 from chartframe.sources import uploads as U
 from chartframe.sources.tables import load_table
 
@@ -18,9 +18,14 @@ FROM uploaded_files GROUP BY content HAVING count(*) >= 2
 
 
 def parsed_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every uploaded file decoded once and checkpointed, so later steps do not decode again."""
-    output_dir(spark, "checkpoints")
-    return U.parse_uploads(load_table(spark, base_dir, "uploaded_files")).checkpoint(eager=True)
+    """Every uploaded file decoded once and written as Parquet below the work folder.
+
+    Later steps read the written table, so the Python decoding runs once per
+    job and the lineage is cut at a table that survives executor loss.
+    """
+    path = fresh_dir(spark, "parsed-uploads")
+    U.parse_uploads(load_table(spark, base_dir, "uploaded_files")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_parsed(parsed: DataFrame, out: str) -> DataFrame:
