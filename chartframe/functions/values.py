@@ -79,6 +79,22 @@ def _holds_floating(dtype: T.DataType) -> bool:
     return False
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def epoch_micros(c: Column, dtype: T.DataType) -> Column:
+    """Microseconds since 1970-01-01 as a double, independent of the session time zone.
+
+    Dates count whole days; wall-clock timestamps (without a zone) are measured
+    from the wall-clock epoch; instants use their UTC epoch.
+    """
+    if isinstance(dtype, T.DateType):
+        return (F.unix_date(c).cast("double") * F.lit(86_400_000_000.0))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c).cast("double")
+    return F.unix_micros(c).cast("double")
+
+
 def quoted(name: str) -> Column:
     """A column by exact name; backticks keep dots and spaces in raw headers literal."""
     return F.col("`" + name.replace("`", "``") + "`")
