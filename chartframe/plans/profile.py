@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartframe.functions.values import finite, is_floating, is_numeric, present, quoted
+from chartframe.functions.values import finite, is_floating, is_numeric, quoted
 
 DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "d MMM yyyy")  # text forms accepted as dates
 DATE_SHARE = 0.9  # share of non-null text values that must parse for a text column to be a date

@@ -18,16 +18,6 @@ from chartframe.functions.values import finite_or_null
 RESULT_COLUMNS = ("file_id", "spec_key", "position", "x", "value", "value_text", "error")
 
 
-def file_columns(census: DataFrame) -> DataFrame:
-    """``(file_id, columns)``: each readable file's header names in order."""
-    heads = census.filter(F.col("error").isNull())
-    return heads.groupBy("file_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "column_name"))), lambda s: s["column_name"]).alias(
-            "columns"
-        )
-    )
-
-
 def _column_cells(cells: DataFrame, specs: DataFrame, column: str, alias: str) -> DataFrame:
     """Cells of the column a spec names in ``column`` (the first column of that name in its file)."""
     first = cells.groupBy("file_id", "column_name").agg(F.min("ordinal").alias("ordinal"))
