@@ -130,7 +130,7 @@ def dedupe_contest_entries(spark: SparkSession, base_dir: str, out_path: str | N
     The copy replaces any earlier one at ``out_path`` (default: a folder below the
     session's shared work folder).
     """
-    path = out_path or output_dir(spark, "contest_scores_deduped")
+    path = out_path or output_dir(spark, "contest_scores_deduped", base_dir)
     dedupe_by_key(contest_scores(spark, base_dir), ["entry_id"]).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

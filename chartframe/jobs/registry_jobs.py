@@ -34,14 +34,14 @@ def file_registry_current(spark: SparkSession, base_dir: str, registry_path: str
 
     Live files' rows are upserted; rows of deleted files are deleted.
     """
-    path = registry_path or output_dir(spark, "file_registry", base_dir)
+    path = registry_path or output_dir(spark, "file_registry-v1", base_dir)
     summaries = file_summaries(load_table(spark, base_dir, "file_events"))
     return upsert(spark, path, registry_rows(summaries), ["file_id"], deletes=gone_files(summaries))
 
 
 def latest_spec_per_goal(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge stored specs into a table keyed by (file_id, goal_index), keeping the newest spec of each goal."""
-    path = table_path or output_dir(spark, "latest_spec_per_goal", base_dir)
+    path = table_path or output_dir(spark, "latest_spec_per_goal-v1", base_dir)
     specs = load_table(spark, base_dir, "chart_specs").filter(F.col("goal_index").isNotNull())
     changes = specs.select("file_id", "goal_index", "spec_id", "created_at", "spec_json")
     return merge_newest(spark, path, changes, ["file_id", "goal_index"], lambda: F.struct("created_at", "spec_id"))

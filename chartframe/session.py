@@ -38,38 +38,43 @@ def local_session(
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """This application's folder below the shared checkpoint folder, for temporary data.
 
-    On a cluster this setting names storage every executor can reach, and jobs
-    write their intermediate and output tables below it. Only when the session
-    has none (a local test run) is a fresh folder made and set.
+    On a cluster ``spark.checkpoint.dir`` names storage every executor can
+    reach; Spark keeps each application's checkpoints in its own subfolder.
+    Only when the session has no such setting (a local test run) is a fresh
+    folder made and set.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            spark.sparkContext.setCheckpointDir(current)
-    if not current:
-        current = tempfile.mkdtemp(prefix="chartframe-")
-        spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
-        current = spark.sparkContext.getCheckpointDir() or current
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base:
+            base = tempfile.mkdtemp(prefix="chartframe-")
+            spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
+        current = spark.sparkContext.getCheckpointDir() or base
     return current
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder itself, the same for every application using it."""
+    work_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+
+
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """A fixed output folder for ``job`` below the shared work folder.
+    """A fixed output folder for ``job`` below the shared checkpoint folder.
 
-    With ``source`` (the input location) the folder is specific to that input,
-    so reruns over the same input find their earlier state and different
-    inputs never mix.
+    The folder is the same for every application, so stream checkpoints and
+    keyed tables resume after a restart. With ``source`` (the input location)
+    the folder is specific to that input, so different inputs never mix.
     """
     name = job if source is None else f"{job}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
-    return _join(work_dir(spark), "chartframe-output", name)
+    return _join(shared_dir(spark), "chartframe-output", name)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, never used folder for one run of ``job`` below the shared work folder."""
+    """A new, never used folder for one run of ``job`` in this application's work folder."""
     return _join(work_dir(spark), "chartframe-runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
