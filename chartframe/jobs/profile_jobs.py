@@ -65,6 +65,45 @@ def _kind_sql(i: int, c: str) -> str:
 INFER_COLUMN_KINDS_SQL = "\nUNION ALL\n".join(_kind_sql(i, c) for i, c in enumerate(ALL_COLUMNS))
 
 
+_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _tag_sql(c: str) -> str:
+    """The semantic-tag rules for one contest column, in rule order."""
+    if c in ("contest_at", "loaded_at", "is_remote", "round_scores"):
+        return f"SELECT '{c}' AS column_name, NULL::VARCHAR AS tag"
+    name = c.lower()
+    if c in NUMERIC_COLUMNS:
+        num = f"CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END"
+        tests = []
+    else:
+        t = f"trim({c})"
+        num = f"CASE WHEN regexp_matches({t}, '{_NUMBER_TEXT}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+        octets = f"list_bool_and(list_transform(string_split({t}, '.'), lambda p: TRY_CAST(p AS INTEGER) <= 255))"
+        tests = [
+            ("email", f"regexp_full_match({t}, '[^@\s]*@[^@\s]*\.[^@\s]*')"),
+            ("url", f"regexp_matches({t}, '^https?://\S')"),
+            ("ip address", f"(regexp_full_match({t}, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}') AND {octets})"),
+        ]
+        if "zip" in name or "postal" in name:
+            tests.append(("zip code", f"regexp_full_match({t}, '[0-9]{{5}}(-[0-9]{{4}})?')"))
+        tests.append(("gender", f"lower({t}) IN ('male', 'female', 'm', 'f', 'non-binary', 'other')"))
+    if "lat" in name:
+        tests.append(("latitude", f"({num}) BETWEEN -90 AND 90"))
+    if "lon" in name or "lng" in name:
+        tests.append(("longitude", f"({num}) BETWEEN -180 AND 180"))
+    tests.append(("number", f"({num}) IS NOT NULL"))
+    cases = " ".join(
+        f"WHEN count({c}) > 0 AND count(*) FILTER (WHERE {c} IS NOT NULL AND coalesce({test}, false)) >= 0.9 * count({c}) "
+        f"THEN '{tag}'"
+        for tag, test in tests
+    )
+    return f"SELECT '{c}' AS column_name, CASE {cases} END AS tag FROM contest_scores"
+
+
+TAG_SEMANTIC_TYPES_SQL = "\nUNION ALL\n".join(_tag_sql(c) for c in ALL_COLUMNS)
+
+
 def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread and range of every numeric contest column, finite values only."""
     return round_doubles(R.profile_numeric(contest_scores(spark, base_dir)))

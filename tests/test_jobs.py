@@ -62,6 +62,7 @@ WITH_SQL = [
     (profile_jobs.profile_temporal, profile_jobs.PROFILE_TEMPORAL_SQL),
     (profile_jobs.profile_cardinality, profile_jobs.PROFILE_CARDINALITY_SQL),
     (profile_jobs.infer_column_kinds, profile_jobs.INFER_COLUMN_KINDS_SQL),
+    (profile_jobs.tag_semantic_types, profile_jobs.TAG_SEMANTIC_TYPES_SQL),
     (reply_jobs.split_user_questions, reply_jobs.SPLIT_QUESTIONS_SQL),
     (reply_jobs.extract_question_limits, reply_jobs.EXTRACT_LIMITS_SQL),
     (upload_jobs.duplicate_upload_groups, upload_jobs.DUPLICATE_UPLOAD_GROUPS_SQL),
