@@ -81,9 +81,9 @@ def _tag_sql(c: str) -> str:
         num = f"CASE WHEN regexp_matches({t}, '{_NUMBER_TEXT}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
         octets = f"list_bool_and(list_transform(string_split({t}, '.'), lambda p: TRY_CAST(p AS INTEGER) <= 255))"
         tests = [
-            ("email", f"regexp_full_match({t}, '[^@\s]*@[^@\s]*\.[^@\s]*')"),
-            ("url", f"regexp_matches({t}, '^https?://\S')"),
-            ("ip address", f"(regexp_full_match({t}, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}') AND {octets})"),
+            ("email", rf"regexp_full_match({t}, '[^@\s]*@[^@\s]*\.[^@\s]*')"),
+            ("url", rf"regexp_matches({t}, '^https?://\S')"),
+            ("ip address", rf"(regexp_full_match({t}, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}') AND {octets})"),
         ]
         if "zip" in name or "postal" in name:
             tests.append(("zip code", f"regexp_full_match({t}, '[0-9]{{5}}(-[0-9]{{4}})?')"))
