@@ -63,7 +63,8 @@ def analyze_upload(spark: SparkSession, base_dir: str, out_path: str | None = No
     U.profile_cells(cells, U.load_report(parsed)).write.mode("overwrite").parquet(f"{out}/profiles")
     replies = load_table(spark, base_dir, "model_replies")
     files = parsed.select("file_id")
-    goals = normalize_goals(replies.filter(F.col("kind") == "goals").join(files, "file_id", "left_semi"), "reply_id", "reply", "questions")
+    goal_replies = replies.filter(F.col("kind") == "goals").join(files, "file_id", "left_semi")
+    goals = normalize_goals(goal_replies, "reply_id", "reply", "questions")
     goals.write.mode("overwrite").parquet(f"{out}/goals")
     specs = replies.filter(F.col("kind") == "spec").select(
         F.col("reply_id").alias("spec_key"), "file_id", F.col("reply").alias("spec_json"),
@@ -91,7 +92,11 @@ def followup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     specs = replies.join(questions.select("question_id"), "question_id", "left_semi").join(
         limits, "question_id", "left"
     ).select(
-        F.col("reply_id").alias("spec_key"), "file_id", F.col("reply").alias("spec_json"), "limit_override", "question_id"
+        F.col("reply_id").alias("spec_key"),
+        "file_id",
+        F.col("reply").alias("spec_json"),
+        "limit_override",
+        "question_id",
     )
     result = _run(specs, cells, columns, types)
     return result.join(specs.select("spec_key", "question_id"), "spec_key").select(

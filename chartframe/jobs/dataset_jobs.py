@@ -101,7 +101,8 @@ def list_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_contest_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns department and gender (plus an unknown name, skipped) with sort key contest_rating appended."""
-    return project_columns(contest_scores(spark, base_dir), ["department", "gender", "no_such_column"], "contest_rating")
+    columns = ["department", "gender", "no_such_column"]
+    return project_columns(contest_scores(spark, base_dir), columns, "contest_rating")
 
 
 def drop_missing_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,8 +47,10 @@ def _date_test(c: str) -> str:
     t = f"trim({c})"
     return (
         f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({t}, '%Y-%m-%d') IS NOT NULL)"
-        f" OR (regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime({t}, '%m/%d/%Y') IS NOT NULL)"
-        f" OR (regexp_full_match({t}, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}') AND try_strptime({t}, '%d %b %Y') IS NOT NULL)"
+        f" OR (regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')"
+        f" AND try_strptime({t}, '%m/%d/%Y') IS NOT NULL)"
+        f" OR (regexp_full_match({t}, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}')"
+        f" AND try_strptime({t}, '%d %b %Y') IS NOT NULL)"
     )
 
 
@@ -78,7 +80,8 @@ def _tag_sql(c: str) -> str:
         tests = []
     else:
         t = f"trim({c})"
-        num = f"CASE WHEN regexp_matches({t}, '{_NUMBER_TEXT}') AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END"
+        cast = f"TRY_CAST({t} AS DOUBLE)"
+        num = f"CASE WHEN regexp_matches({t}, '{_NUMBER_TEXT}') AND isfinite({cast}) THEN {cast} END"
         octets = f"list_bool_and(list_transform(string_split({t}, '.'), lambda p: TRY_CAST(p AS INTEGER) <= 255))"
         tests = [
             ("email", rf"regexp_full_match({t}, '[^@\s]*@[^@\s]*\.[^@\s]*')"),
@@ -94,7 +97,8 @@ def _tag_sql(c: str) -> str:
         tests.append(("longitude", f"({num}) BETWEEN -180 AND 180"))
     tests.append(("number", f"({num}) IS NOT NULL"))
     cases = " ".join(
-        f"WHEN count({c}) > 0 AND count(*) FILTER (WHERE {c} IS NOT NULL AND coalesce({test}, false)) >= 0.9 * count({c}) "
+        f"WHEN count({c}) > 0 "
+        f"AND count(*) FILTER (WHERE {c} IS NOT NULL AND coalesce({test}, false)) >= 0.9 * count({c}) "
         f"THEN '{tag}'"
         for tag, test in tests
     )
