@@ -67,6 +67,7 @@ def _kind_sql(i: int, c: str) -> str:
 INFER_COLUMN_KINDS_SQL = "\nUNION ALL\n".join(_kind_sql(i, c) for i, c in enumerate(ALL_COLUMNS))
 
 
+_IP_TEXT = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -86,7 +87,7 @@ def _tag_sql(c: str) -> str:
         tests = [
             ("email", rf"regexp_full_match({t}, '[^@\s]*@[^@\s]*\.[^@\s]*')"),
             ("url", rf"regexp_matches({t}, '^https?://\S')"),
-            ("ip address", rf"(regexp_full_match({t}, '[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}\.[0-9]{{1,3}}') AND {octets})"),
+            ("ip address", rf"(regexp_full_match({t}, '{_IP_TEXT}') AND {octets})"),
         ]
         if "zip" in name or "postal" in name:
             tests.append(("zip code", f"regexp_full_match({t}, '[0-9]{{5}}(-[0-9]{{4}})?')"))

@@ -150,7 +150,8 @@ def profile_samples(df: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
 # ---------------------------------------------------------------- kinds
 
 
-DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{1,2} [A-Za-z]{3} [0-9]{4})$"  # cheap pre-test
+# Cheap shape test run before the date parser: the three accepted forms.
+DATE_SHAPE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{1,2} [A-Za-z]{3} [0-9]{4})$"
 
 
 def date_text(c: Column) -> Column:
@@ -217,7 +218,9 @@ def infer_column_kinds(df: DataFrame) -> DataFrame:
     return _unpivot(
         row,
         [
-            F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"), _kind_expr(df, i, f).alias("kind"))
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("ordinal"), _kind_expr(df, i, f).alias("kind")
+            )
             for i, f in enumerate(df.schema.fields)
         ],
     )
@@ -392,7 +395,11 @@ def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: s
             aggs += [F.count(c).alias(f"nn{i}"), F.count_if(date_text(c)).alias(f"dt{i}")]
         if is_numeric(f.dataType):
             fin = F.when(finite(c, f.dataType), c)
-            aggs += [F.stddev_samp(fin.cast("double")).alias(f"s{i}"), F.min(fin).alias(f"lo{i}"), F.max(fin).alias(f"hi{i}")]
+            aggs += [
+                F.stddev_samp(fin.cast("double")).alias(f"s{i}"),
+                F.min(fin).alias(f"lo{i}"),
+                F.max(fin).alias(f"hi{i}"),
+            ]
         elif _is_temporal(f.dataType):
             aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     row = df.agg(*aggs)
