@@ -73,6 +73,59 @@ def parse_replies(df: DataFrame, id_col: str, text_col: str, fields: Sequence[st
     )
 
 
+def parse_summary_replies(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per field described in a stored dataset-summary reply.
+
+    A summary reply is an object with ``name``, ``dataset_description`` and a
+    ``fields`` list of ``{column, properties: {dtype, semantic_type,
+    num_unique_values, ...}}``. Output: ``(id, position, name, column_name,
+    dtype, semantic_type, num_unique_values, valid)``. A reply that does not
+    parse, or is not an object, gives one row with ``valid`` false; a valid
+    reply without fields gives one row with null field values.
+    """
+    parsed = df.select(F.col(id_col), parsed_reply(F.col(text_col)).alias("_v"))
+    summary = parsed.select(
+        F.col(id_col),
+        (F.col("_v").isNotNull() & J.is_object(F.col("_v"))).alias("valid"),
+        J.as_text(J.field(F.col("_v"), "name")).alias("name"),
+        F.try_variant_get(F.col("_v"), "$.fields", "array<variant>").alias("_fields"),
+    )
+    entries = F.transform(
+        F.col("_fields"),
+        lambda f: F.struct(
+            J.as_text(J.field(f, "column")).alias("column_name"),
+            F.try_variant_get(f, "$.properties.dtype", "string").alias("dtype"),
+            F.try_variant_get(f, "$.properties.semantic_type", "string").alias("semantic_type"),
+            F.try_variant_get(f, "$.properties.num_unique_values", "bigint").alias("num_unique_values"),
+        ),
+    )
+    empty = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit(None).cast("string").alias("dtype"),
+            F.lit(None).cast("string").alias("semantic_type"),
+            F.lit(None).cast("bigint").alias("num_unique_values"),
+        )
+    )
+    rows = summary.select(
+        F.col(id_col),
+        "valid",
+        F.when(F.col("valid"), F.col("name")).alias("name"),
+        F.when(F.col("valid") & (F.size(entries) > 0), entries).otherwise(empty).alias("_rows"),
+    )
+    out = rows.select(F.col(id_col), "valid", "name", F.posexplode("_rows").alias("_pos", "_f"))
+    return out.select(
+        F.col(id_col),
+        F.when(F.col("valid") & F.col("_f.column_name").isNotNull(), (F.col("_pos") + 1).cast("int")).alias("position"),
+        "name",
+        "_f.column_name",
+        "_f.dtype",
+        "_f.semantic_type",
+        "_f.num_unique_values",
+        "valid",
+    )
+
+
 def normalize_goals(df: DataFrame, id_col: str, reply_col: str, questions_col: str) -> DataFrame:
     """Goal rows from stored goal replies, with defaults and fallbacks.
 

@@ -126,3 +126,21 @@ def test_reply_validity(spark):
     df = replies(spark).selectExpr("'persona' AS kind", "reply", "TIMESTAMP_NTZ'2024-01-01 10:00:00' AS created_at")
     r = T.reply_validity(df).collect()[0]
     assert (r.day, r.n_replies, r.n_valid) == (dt.date(2024, 1, 1), 8, 5)
+
+
+def test_parse_summary_replies(spark):
+    # Made-up summary replies: fenced valid, no fields, invalid.
+    rows = [
+        (1, '```json\n{"name": "d", "fields": [{"column": "a", "properties": {"dtype": "number", "semantic_type": "", '
+            '"num_unique_values": 4}}, {"column": "b", "properties": {}}]}\n```'),
+        (2, '{"name": "e", "fields": []}'),
+        (3, '{"name": "broken"'),
+    ]
+    df = spark.createDataFrame(rows, "id long, reply string")
+    out = sorted((tuple(r) for r in T.parse_summary_replies(df, "id", "reply").collect()), key=lambda r: (r[0], r[1] or 0))
+    assert out == [
+        (1, 1, "d", "a", "number", "", 4, True),
+        (1, 2, "d", "b", None, None, None, True),
+        (2, None, "e", None, None, None, None, True),
+        (3, None, None, None, None, None, None, False),
+    ]
