@@ -194,7 +194,9 @@ def normalize_goals(df: DataFrame, id_col: str, reply_col: str, questions_col: s
     return out.select(F.col(id_col), (F.col("_pos") + 1).cast("int").alias("position"), "_g.*")
 
 
-def reply_validity(df: DataFrame, kind_col: str = "kind", text_col: str = "reply", at_col: str = "created_at") -> DataFrame:
+def reply_validity(
+    df: DataFrame, kind_col: str = "kind", text_col: str = "reply", at_col: str = "created_at"
+) -> DataFrame:
     """``(kind, day, n_replies, n_valid, valid_share)``: daily share of replies that parse as JSON."""
     valid = parsed_reply(F.col(text_col)).isNotNull()
     return (
@@ -248,13 +250,21 @@ def _repr(v: Column) -> Column:
 
 
 def _first_if_list(v: Column) -> Column:
-    return F.when(F.coalesce(_type(v).startswith("ARRAY"), F.lit(False)), F.try_variant_get(v, "$[0]", "variant")).otherwise(v)
+    is_list = F.coalesce(_type(v).startswith("ARRAY"), F.lit(False))
+    return F.when(is_list, F.try_variant_get(v, "$[0]", "variant")).otherwise(v)
 
 
 def _in(v: Column, allowed: Column) -> Column:
     return _is_string(v) & F.coalesce(F.array_contains(allowed, J.as_text(v)), F.lit(False))
 
 
+def _not_found(what: str, v: Column) -> Column:
+    return F.concat(F.lit(f"{what} '"), _shown(v), F.lit("' not found in dataset"))
+
+
+OUTPUT_FIELDS = ("chart", "x", "y", "agg", "sort_by", "sort_order", "columns_only", "limit")
+
+
 def _limit(v: Column) -> Column:
     t = _type(v)
     txt = strip_whitespace(J.as_text(v))
@@ -330,15 +340,19 @@ def audit_specs(
         (F.col("_has_error"), F.col("_error"), "model_error"),
         (~F.col("_has_chart"), F.lit("Missing chart type in response"), "missing_chart"),
         (~_in(chart, charts), F.concat(F.lit("Invalid chart type: "), _shown(chart)), "invalid_chart"),
-        (_truthy(x) & ~_in(x, columns), F.concat(F.lit("Column '"), _shown(x), F.lit("' not found in dataset")), "unknown_x"),
-        (_truthy(y) & ~_in(y, columns), F.concat(F.lit("Column '"), _shown(y), F.lit("' not found in dataset")), "unknown_y"),
+        (_truthy(x) & ~_in(x, columns), _not_found("Column", x), "unknown_x"),
+        (_truthy(y) & ~_in(y, columns), _not_found("Column", y), "unknown_y"),
         (_truthy(agg) & ~_in(agg, aggs), F.concat(F.lit("Invalid aggregation method: "), _shown(agg)), "invalid_agg"),
         (
             _truthy(sort_by) & ~_in(sort_by, columns),
             F.concat(F.lit("Sort column '"), _shown(sort_by), F.lit("' not found in dataset")),
             "unknown_sort_by",
         ),
-        (F.col("_cols_truthy") & F.col("_cols_list").isNull(), F.lit("columns_only must be a list"), "bad_columns_only"),
+        (
+            F.col("_cols_truthy") & F.col("_cols_list").isNull(),
+            F.lit("columns_only must be a list"),
+            "bad_columns_only",
+        ),
         (
             F.col("_cols_truthy") & (F.size(unknown_cols) > 0),
             F.concat(F.lit("Columns not found: ["), F.array_join(F.transform(unknown_cols, _repr), ", "), F.lit("]")),
@@ -372,7 +386,7 @@ def audit_specs(
     ]
     return ruled.select(
         F.col(id_col),
-        *[F.when(ok, c).alias(n) for c, n in zip(out_fields, ["chart", "x", "y", "agg", "sort_by", "sort_order", "columns_only", "limit"])],
+        *[F.when(ok, c).alias(n) for c, n in zip(out_fields, OUTPUT_FIELDS)],
         error.alias("error"),
         *([kind.alias("error_kind"), F.col(dataset_col)] if with_kind else []),
     )

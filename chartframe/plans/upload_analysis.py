@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartframe.functions.values import finite_or_null
+from chartframe.operators.order import within_limit
 
 RESULT_COLUMNS = ("file_id", "spec_key", "position", "x", "value", "value_text", "error")
 
@@ -22,7 +23,8 @@ def _column_cells(cells: DataFrame, specs: DataFrame, column: str, alias: str) -
     """Cells of the column a spec names in ``column`` (the first column of that name in its file)."""
     first = cells.groupBy("file_id", "column_name").agg(F.min("ordinal").alias("ordinal"))
     picked = cells.join(first, ["file_id", "column_name", "ordinal"])
-    wanted = specs.select("file_id", "spec_key", F.col(column).alias("column_name")).filter(F.col("column_name").isNotNull())
+    wanted = specs.select("file_id", "spec_key", F.col(column).alias("column_name"))
+    wanted = wanted.filter(F.col("column_name").isNotNull())
     return wanted.join(picked, ["file_id", "column_name"]).select(
         "spec_key", "row_no", F.col("value").alias(alias)
     )
@@ -36,8 +38,12 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     Output: ``file_id, spec_key, position, x, value, value_text, error``.
     """
     numeric = types.filter(F.col("inferred_type").isin("long", "double")).dropDuplicates(["file_id", "column_name"])
-    y_types = numeric.select(F.col("file_id").alias("_yf"), F.col("column_name").alias("_yc"), F.lit(True).alias("_y_numeric"))
-    x_types = numeric.select(F.col("file_id").alias("_xf"), F.col("column_name").alias("_xc"), F.lit(True).alias("_x_numeric"))
+    y_types = numeric.select(
+        F.col("file_id").alias("_yf"), F.col("column_name").alias("_yc"), F.lit(True).alias("_y_numeric")
+    )
+    x_types = numeric.select(
+        F.col("file_id").alias("_xf"), F.col("column_name").alias("_xc"), F.lit(True).alias("_x_numeric")
+    )
     s = specs.join(y_types, (F.col("file_id") == F.col("_yf")) & (F.col("y") == F.col("_yc")), "left")
     s = s.join(x_types, (F.col("file_id") == F.col("_xf")) & (F.col("x") == F.col("_xc")), "left")
     s = s.select(
@@ -91,7 +97,8 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     points = grouped.select("spec_key", "_x", value.alias("_value"), text.alias("_value_text")).unionByName(
         pairs.filter(~grouped_specs).select("spec_key", "_x", y_num.alias("_value"), F.col("_y").alias("_value_text"))
     )
-    points = points.join(good.select("spec_key", "file_id", "x", "y", "agg", "sort_by", "sort_order", "limit", "_x_numeric"), "spec_key")
+    spec_cols = good.select("spec_key", "file_id", "x", "y", "agg", "sort_by", "sort_order", "limit", "_x_numeric")
+    points = points.join(spec_cols, "spec_key")
 
     by_value = F.col("sort_by").isNotNull() & (F.col("sort_by") == F.col("y")) & (F.col("sort_by") != F.col("x"))
     desc = F.lower(F.coalesce(F.col("sort_order"), F.lit("asc"))).isin("desc", "descending")
@@ -110,12 +117,12 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
         F.col("_x").asc_nulls_last(),
     )
     ranked = points.select(
-        "*", F.row_number().over(w).alias("position"), F.count(F.lit(1)).over(Window.partitionBy("spec_key")).alias("_n")
+        "*",
+        F.row_number().over(w).alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy("spec_key")).alias("_n"),
     )
     limit = F.col("limit")
-    kept = ranked.filter(
-        limit.isNull() | ((limit >= 0) & (F.col("position") <= limit)) | ((limit < 0) & (F.col("position") <= F.col("_n") + limit))
-    )
+    kept = ranked.filter(within_limit(F.col("position"), F.col("_n"), limit))
     data = kept.select(
         "file_id", "spec_key", F.col("position").cast("long"), F.col("_x").alias("x"),
         finite_or_null(F.col("_value")).alias("value"), F.col("_value_text").alias("value_text"),

@@ -17,7 +17,9 @@ MISSING_TOKENS = (
 
 def table_path(base_dir: str, name: str) -> str:
     """Where a named dataset is stored below ``base_dir``: ``<name>.parquet``."""
-    return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir.rstrip('/')}/{name}.parquet"
+    if "://" in base_dir:
+        return f"{base_dir.rstrip('/')}/{name}.parquet"
+    return os.path.join(base_dir, f"{name}.parquet")
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

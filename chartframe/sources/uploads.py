@@ -121,7 +121,10 @@ def header_census(parsed: DataFrame, formats: Sequence[str] = ("csv", "json", "x
     supported = F.col("format").isin(*formats)
     error = (
         F.when(~supported, F.lit("unsupported"))
-        .when(F.col("status") == "loaded", F.when((F.col("format") == "json") & (F.size("records") == 0), F.lit("empty")))
+        .when(
+            F.col("status") == "loaded",
+            F.when((F.col("format") == "json") & (F.size("records") == 0), F.lit("empty")),
+        )
         .otherwise(F.col("status"))
     )
     tagged = parsed.select("file_id", "header", error.alias("error"))
@@ -221,7 +224,8 @@ def clean_header_names(census: DataFrame) -> DataFrame:
         taken = acc["taken"]
         n = F.size(taken) + 2
         free = F.filter(
-            F.sequence(F.lit(2), n), lambda k: ~F.array_contains(taken, F.lower(F.concat(base, F.lit("_"), k.cast("string"))))
+            F.sequence(F.lit(2), n),
+            lambda k: ~F.array_contains(taken, F.lower(F.concat(base, F.lit("_"), k.cast("string")))),
         )
         name = F.when(~F.array_contains(taken, F.lower(base)), base).otherwise(
             F.concat(base, F.lit("_"), F.element_at(free, 1).cast("string"))
@@ -230,7 +234,9 @@ def clean_header_names(census: DataFrame) -> DataFrame:
             F.array_append(taken, F.lower(name)).alias("taken"),
             F.array_append(
                 acc["out"],
-                F.struct(c["ordinal"].alias("ordinal"), c["column_name"].alias("column_name"), name.alias("clean_name")),
+                F.struct(
+                    c["ordinal"].alias("ordinal"), c["column_name"].alias("column_name"), name.alias("clean_name")
+                ),
             ).alias("out"),
         )
 

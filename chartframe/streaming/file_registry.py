@@ -15,7 +15,9 @@ from chartframe.operators.keyed_table import read_current, upsert
 from chartframe.plans.registry import file_summaries, gone_files, registry_rows
 from chartframe.streaming.sources import FILE_EVENTS_SCHEMA, run_available, stream_parquet
 
-REGISTRY_SCHEMA = "file_id bigint, file_name string, uploaded_at timestamp_ntz, last_event_at timestamp_ntz, n_renames bigint"
+REGISTRY_SCHEMA = (
+    "file_id bigint, file_name string, uploaded_at timestamp_ntz, last_event_at timestamp_ntz, n_renames bigint"
+)
 
 
 def run_file_registry(
