@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,26 +41,27 @@ def local_session(
 def work_dir(spark: SparkSession) -> str:
     """This application's folder below the shared checkpoint folder, for temporary data.
 
-    On a cluster ``spark.checkpoint.dir`` names storage every executor can
+    On a cluster ``spark.checkpoint.dir`` must name storage every executor can
     reach; Spark keeps each application's checkpoints in its own subfolder.
-    Only when the session has no such setting (a local test run) is a fresh
-    folder made and set.
+    A session that runs in one process gets a fresh folder where the setting is
+    missing; any other session is refused, since its executors could not see it.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            base = tempfile.mkdtemp(prefix="chartframe-")
-            spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-        current = spark.sparkContext.getCheckpointDir() or base
-    return current
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
+    return context.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder itself, the same for every application using it."""
-    work_dir(spark)
-    return spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    if current := spark.sparkContext.getCheckpointDir():
+        return os.path.dirname(current)
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return tempfile.mkdtemp(prefix="chartframe-")
 
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
