@@ -11,6 +11,8 @@ from chartframe.llm.common import constant_doubles, let, words_of
 
 #: Hash buckets of the n-gram counts.
 BUCKETS = 1 << 16
+#: Counts added to every bucket, so that words of a few texts say little.
+PRIOR = 10
 SYMBOLS = "#*$%&|<>"
 
 
@@ -24,10 +26,11 @@ def ngram_buckets(words: Column) -> Column:
 def likeness_weights(
     docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = 50_000
 ) -> list[float]:
-    """For every bucket the log-ratio of its share in trusted texts to its share in all texts (add-one).
+    """For every bucket the log-ratio of its share in trusted texts to its share in all texts.
 
-    All texts of ``docs`` are counted. The trusted texts are those of at most
-    ``sample`` ids of ``trusted``, the ones with the smallest hashes.
+    All texts of ``docs`` are counted, and their counts scaled to the trusted
+    texts' total before both are smoothed. The trusted texts are those of at most
+    ``sample`` ids of ``trusted``, the ones with the smallest hashes; without any, all weights are 0.
     """
     ids = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct()
     ids = F.broadcast(ids.orderBy(F.xxhash64(id_column), id_column).limit(sample).withColumn("good", F.lit(1)))
@@ -35,10 +38,10 @@ def likeness_weights(
     grams = grams.select("good", words_of(F.col("text")).alias("words"))
     found = grams.select("good", F.explode(let(F.col("words"), ngram_buckets)).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).collect()
-    every, good = sum(c.n for c in counts) + BUCKETS, sum(c.good for c in counts) + BUCKETS
-    weights = [math.log(every / good)] * BUCKETS
+    good, scale = sum(c.good for c in counts), sum(c.good for c in counts) / max(1, sum(c.n for c in counts))
+    weights = [0.0] * BUCKETS
     for c in counts:
-        weights[c.bucket] = math.log((c.good + 1) / good) - math.log((c.n + 1) / every)
+        weights[c.bucket] = math.log((c.good + PRIOR) / (c.n * scale + PRIOR)) if good else 0.0
     return weights
 
 
