@@ -95,7 +95,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> Sequence[Archives]:
         """Whole files, small ones together."""
         system, folder = storage(self.path)
-        found = system.get_file_info(fs.FileSelector(folder, recursive=True))
+        found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
         parts: list[list[str]] = []
         size = PER_TASK
         for info in sorted((i for i in found if re.search(r"\.warc(\.gz)?$", i.path)), key=lambda i: i.path):
