@@ -53,7 +53,7 @@ def fit_quality(
     grades: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    sample: int = 10_000,
+    sample: int = 6000,
     per_text: int = 4096,
 ) -> OrdinalModel:
     """Fit on at most ``sample`` graded texts, those with the smallest hash of their id.
@@ -75,20 +75,26 @@ def fit_quality(
                 lists = pa.array([np.array(f, np.uint64).view(np.int64) for f in found], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("grade"), lists], names=["grade", "features"])
 
-    texts = rows.select("grade", "text").mapInArrow(run, "grade long, features array<long>").toPandas()
-    return fit_ordinal(texts["grade"].to_numpy(np.int64), list(texts["features"]))
+    texts = rows.select("grade", "text").mapInArrow(run, "grade long, features array<long>").toArrow()
+    found = texts["features"].combine_chunks()
+    return fit_ordinal(texts["grade"].to_numpy(), found.flatten().to_numpy(), found.value_lengths().to_numpy())
 
 
-def fit_ordinal(grades: np.ndarray, features: list[np.ndarray], least: int = 5, steps: int = 300) -> OrdinalModel:
-    """Cumulative-link regression by proximal gradient steps, which leave most weights at zero."""
+def fit_ordinal(
+    grades: np.ndarray, features: np.ndarray, sizes: np.ndarray, least: int = 5, steps: int = 300
+) -> OrdinalModel:
+    """Cumulative-link regression by proximal gradient steps, which leave most weights at zero.
+
+    ``features`` holds the texts' features one after the other, ``sizes`` how many each text has.
+    """
     if not len(grades):
         return OrdinalModel({}, [0.0])
     top = max(1, int(grades.max()))
-    names, column, count = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(grades)), [len(f) for f in features])
-    common = (count >= least) & (count <= 0.5 * len(grades))
-    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    names, count = names[common], count[common]
+    names, count = np.unique(features, return_counts=True)
+    names = names[(count >= least) & (count <= 0.5 * len(grades))]
+    column = np.searchsorted(names, features)
+    kept = names[np.minimum(column, len(names) - 1)] == features if len(names) else np.zeros(len(features), bool)
+    row, column = np.repeat(np.arange(len(grades)), sizes)[kept], column[kept]
     above = grades[:, None] > np.arange(top)  # one yes or no for every threshold
     share = np.clip(above.mean(axis=0), 0.01, 0.99)
     thresholds, weights = -np.log(share / (1 - share)), np.zeros(len(names))
