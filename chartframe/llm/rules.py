@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartframe.llm.common import constant_doubles, let, words_of
 
 #: Hash buckets of the n-gram counts.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
 #: Counts added to every bucket, so that words of a few texts say little.
 PRIOR = 10
 SYMBOLS = "#*$%&|<>"
@@ -18,9 +17,13 @@ SYMBOLS = "#*$%&|<>"
 
 def ngram_buckets(words: Column) -> Column:
     """A bucket for every word and for every pair of neighbouring words."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    hashes = F.concat(F.transform(words, lambda w: F.xxhash64(w)), F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
-    return F.transform(hashes, lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+
+    def bucket(*gram: Column) -> Column:
+        return F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int")
+
+    after = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(after, words, lambda b, a: F.when(b.isNotNull(), bucket(a, b)))
+    return F.concat(F.transform(words, lambda w: bucket(w)), F.slice(pairs, 1, F.size(after)))
 
 
 def likeness_weights(
@@ -37,12 +40,12 @@ def likeness_weights(
     grams = docs.select(id_column, F.col(text_column).alias("text")).join(ids, id_column, "left")
     grams = grams.select("good", words_of(F.col("text")).alias("words"))
     found = grams.select("good", F.explode(let(F.col("words"), ngram_buckets)).alias("bucket"))
-    counts = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).collect()
-    good, scale = sum(c.good for c in counts), sum(c.good for c in counts) / max(1, sum(c.n for c in counts))
-    weights = [0.0] * BUCKETS
-    for c in counts:
-        weights[c.bucket] = math.log((c.good + PRIOR) / (c.n * scale + PRIOR)) if good else 0.0
-    return weights
+    counts = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).toArrow()
+    at, n, good = (counts[c].to_numpy() for c in ("bucket", "n", "good"))
+    weights = np.zeros(BUCKETS)
+    if good.sum():
+        weights[at] = np.log((good + PRIOR) / (n * (good.sum() / n.sum()) + PRIOR))
+    return weights.round(4).tolist()
 
 
 def repeated_words(words: Column) -> Column:
@@ -103,18 +106,25 @@ def apply_rules(docs: DataFrame, weights: list[float], text_column: str = "text"
             (total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("likeness"),
         )
 
-    made = docs.withColumn("_rules", let(words_of(text), figures))
-    n, repeats = F.col("_rules.n_words"), F.col("_rules.n_repeat_words")
-    failed = (n < 50) | (100 * repeats > 50 * n)
+    def judged(own: Column) -> Column:
+        n = own["n_words"]
+        failed = (n < 50) | (100 * own["n_repeat_words"] > 50 * n)
+        return F.struct(
+            *[own[k].alias(k) for k in ("n_words", "n_repeat_words", "likeness")],
+            failed.alias("base_failed"),
+            (~failed & (own["likeness"] >= least)).alias("kept"),
+        )
+
+    made = docs.withColumn("_rules", let(let(words_of(text), figures), judged))
     return made.withColumns(
         {
-            "n_words": n,
+            "n_words": F.col("_rules.n_words"),
             "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
             "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
             "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
-            "n_repeat_words": repeats,
-            "base_failed": failed,
+            "n_repeat_words": F.col("_rules.n_repeat_words"),
+            "base_failed": F.col("_rules.base_failed"),
             "likeness": F.col("_rules.likeness"),
-            "kept": ~failed & (F.col("_rules.likeness") >= least),
+            "kept": F.col("_rules.kept"),
         }
     ).drop("_rules")
