@@ -138,8 +138,8 @@ def header_census(parsed: DataFrame, formats: Sequence[str] = ("csv", "json", "x
     return named.unionByName(errors)
 
 
-LONG_TEXT = r"^[+-]?[0-9]+$"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LONG_TEXT = r"^[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def infer_cell_types(cells: DataFrame) -> DataFrame:

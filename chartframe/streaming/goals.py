@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.plans.replies import normalize_goals
-from chartframe.streaming.sources import MODEL_REPLIES_SCHEMA, run_available, stream_parquet
+from chartframe.streaming.sources import MODEL_REPLIES_SCHEMA, read_written, run_available, stream_parquet
 
-GOALS_COLUMNS = ("reply_id", "position", "goal_index", "question", "rationale", "suggested_chart", "source")
+GOALS_SCHEMA = (
+    "reply_id bigint, position int, goal_index int, question string, rationale string, "
+    "suggested_chart string, source string"
+)
 
 
 def run_parse_goals(
@@ -44,10 +47,4 @@ def run_parse_goals(
         .start()
     )
     run_available(query)
-    try:
-        return spark.read.parquet(goals_path).select(*GOALS_COLUMNS)
-    except Exception:
-        return spark.createDataFrame(
-            [], "reply_id bigint, position int, goal_index int, question string, rationale string, "
-            "suggested_chart string, source string"
-        )
+    return read_written(spark, goals_path, GOALS_SCHEMA)

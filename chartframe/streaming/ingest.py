@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.sources import uploads as U
-from chartframe.streaming.sources import UPLOADED_FILES_SCHEMA, run_available, stream_parquet
+from chartframe.streaming.sources import UPLOADED_FILES_SCHEMA, read_written, run_available, stream_parquet
 
-REPORT_COLUMNS = ("file_id", "file_name", "format", "status", "n_rows", "n_columns")
+REPORT_SCHEMA = "file_id bigint, file_name string, format string, status string, n_rows bigint, n_columns int"
 
 
 def write_batch(parsed: DataFrame, out: str, batch_id: int) -> None:
@@ -57,10 +57,4 @@ def run_ingest_uploads(
         availableNow=True
     ).start()
     run_available(query)
-    try:
-        report = spark.read.parquet(f"{out}/report")
-    except Exception:
-        return spark.createDataFrame(
-            [], "file_id bigint, file_name string, format string, status string, n_rows bigint, n_columns int"
-        )
-    return report.select(*REPORT_COLUMNS)
+    return read_written(spark, f"{out}/report", REPORT_SCHEMA)

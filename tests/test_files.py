@@ -23,9 +23,9 @@ def test_files_on_storage(spark, scratch):
     assert df.columns == ["x", "y, z"] and df.collect()[0]["y, z"] == "2"
 
 
-def test_top_k_and_capped_scatter(spark, employees):
+def test_top_k_and_scatter(spark, employees):
     top = top_k(employees, "TotalProblemsSolved", 2).collect()
     assert [r.EmployeeID for r in top] == [6, 3]
-    assert chart_scatter(employees, "ContestRating", "TotalProblemsSolved", max_points=5).count() == 5
+    assert chart_scatter(employees, "ContestRating", "TotalProblemsSolved").count() == employees.count()
     names = profile_dataset(employees, method="columns").collect()
     assert [r.column_name for r in names] == employees.columns

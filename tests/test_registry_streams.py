@@ -159,3 +159,22 @@ def test_latest_spec_merge_keeps_newest(spark, scratch, duck, small_dir):
     merge_newest(spark, path, newest, ["file_id", "goal_index"], newer)
     out = merge_newest(spark, path, older, ["file_id", "goal_index"], newer)
     assert_same_rows([tuple(r) for r in out.collect()], duck.sql(LATEST_SPEC_PER_GOAL_SQL).fetchall())
+
+
+def test_late_and_repeated_entries_count_once(spark, scratch, small_dir, duck):
+    import duckdb
+
+    source = os.path.join(small_dir, "contest_scores.parquet")
+    src = os.path.join(scratch, "late")
+    os.makedirs(src)
+    con = duckdb.connect()
+    middle = con.sql(f"SELECT median(loaded_at) FROM '{source}'").fetchall()[0][0]
+
+    for name, part in (("newer", f"loaded_at >= '{middle}'"), ("older", f"loaded_at < '{middle}'"), ("again", "true")):
+        con.sql(f"COPY (SELECT * FROM '{source}' WHERE {part}) TO '{src}/{name}.parquet' (FORMAT parquet)")
+        table = run_department_daily_stats(spark, src, f"{scratch}/lt", f"{scratch}/lck", 1)
+    want = duck.sql(
+        "SELECT department, contest_at::date, count(DISTINCT entry_id) FROM contest_scores GROUP BY ALL"
+    ).fetchall()
+    got = [(r.department, r.day, r.n_entries) for r in table.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
