@@ -60,9 +60,13 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def with_next(
-    docs: DataFrame, columns: list[str], id_column: str = "doc_id", text_column: str = "text", per_range: int = 1000
+    docs: DataFrame,
+    made: dict[str, Column],
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    per_range: int = 1000,
 ) -> DataFrame:
-    """Add ``next_<name>`` for each of ``columns``: its value in the next row by descending id.
+    """Add the columns in ``made``, the text's and theirs in the next row by descending id as ``next_<name>``.
 
     The last row is followed by the first. Null ids come last, and rows with
     the same id follow each other by a hash of their text. Rows are dealt into
@@ -70,7 +74,7 @@ def with_next(
     task holds more than a few ranges, whatever the ids.
     """
     keys = {"_id": F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))), "_tie": F.xxhash64(text_column)}
-    keyed = docs.withColumns(keys)
+    keyed, columns = docs.withColumns(keys), [text_column, *made]
     narrow = docs.select(id_column, text_column).withColumns(keys).select("_id", "_tie")
     ranges = min(2000, max(1, narrow.count() // per_range))
     drawn = sorted(narrow.orderBy(F.xxhash64("_id", "_tie")).limit(20 * ranges).collect())
@@ -81,7 +85,7 @@ def with_next(
         above = F.zip_with(ids, ties, lambda bi, bt: (i > bi) | ((i == bi) & (t >= bt)))
         return F.size(F.filter(above, lambda yes: yes))
 
-    ranged = keyed.withColumn("_range", place(F.col("_id"), F.col("_tie")) if bounds else F.lit(0))
+    ranged = keyed.withColumns(made).withColumn("_range", place(F.col("_id"), F.col("_tie")) if bounds else F.lit(0))
     order = Window.partitionBy("_range").orderBy(F.desc("_id"), F.desc("_tie"))
     tops = narrow.withColumn("_range", place(F.col("_id"), F.col("_tie")) if bounds else F.lit(0))
     tops = tops.groupBy("_range").agg(F.max(F.struct("_id", "_tie")).alias("top"))
@@ -89,12 +93,13 @@ def with_next(
     first = F.first("top").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     tops = tops.select("_range", F.coalesce(F.lead("top").over(across), first).alias("top"))
     tops = F.broadcast(tops.select(F.col("_range").alias("_before"), "top._id", "top._tie"))
-    heads = keyed.join(tops, ["_id", "_tie"]).groupBy("_before").agg(*[F.first(c).alias(f"_head_{c}") for c in columns])
+    heads = keyed.join(tops, ["_id", "_tie"]).groupBy("_before").agg(F.first(text_column).alias(text_column))
+    heads = heads.withColumns(made).select("_before", *[F.col(c).alias(f"_head_{c}") for c in columns])
     follows = ranged.withColumn("_last", F.lead(F.lit(False), 1, True).over(order)).withColumns(
         {f"_lead_{c}": F.lead(c).over(order) for c in columns}
     )
     joined = follows.join(heads, F.col("_range") == F.col("_before"), "left")
     return joined.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        *[F.col(f"`{c}`") for c in [*docs.columns, *made]],
         *[F.when(F.col("_last"), F.col(f"_head_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in columns],
     )

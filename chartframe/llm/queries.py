@@ -66,10 +66,10 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well fingerprints recognise a text whose second half was replaced by the next document's start."""
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
     terms = imatch.lexicon(docs)
-    docs = docs.withColumns({"text": F.coalesce("text", F.lit("")), "mark": imatch.fingerprint(F.col("text"), terms)})
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
-    made = imatch.with_next(docs, ["text", "mark"]).select(
+    made = imatch.with_next(docs, {"mark": imatch.fingerprint(F.col("text"), terms)}).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "mark", "next_mark"
     )
     made = made.withColumn("edited_mark", imatch.fingerprint(F.col("edited"), terms))
