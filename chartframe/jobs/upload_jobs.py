@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ FROM uploaded_files GROUP BY content HAVING count(*) >= 2
 """
 
 
-def parsed_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every uploaded file decoded once and written as Parquet below the work folder.
+def parsed_uploads(spark: SparkSession, base_dir: str, formats: Sequence[str] | None = None) -> DataFrame:
+    """Every uploaded file (of ``formats``) decoded once and written as Parquet below the work folder.
 
     Later steps read the written table, so the Python decoding runs once per
     job and the lineage is cut at a table that survives executor loss.
     """
     path = fresh_dir(spark, "parsed-uploads")
-    U.parse_uploads(load_table(spark, base_dir, "uploaded_files")).write.parquet(path)
+    U.parse_uploads(load_table(spark, base_dir, "uploaded_files"), formats).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -32,7 +34,8 @@ def ingest_parsed(parsed: DataFrame, out: str) -> DataFrame:
     """Write each loaded file's cells as its own partition, the rejects and the report; return the report.
 
     Tables: ``<out>/tables/file_id=<id>/`` holds one file's cells as text
-    (``row_no, ordinal, column_name, value``, missing-value tokens as null);
+    (``row_no, ordinal, column_name, value``, missing-value tokens as null; a
+    file without data rows has its columns with a null ``row_no``);
     ``<out>/rejects`` lists unsupported, empty and unreadable files with their
     status; ``<out>/report`` has one row per file. Reruns replace all three.
     """
@@ -45,7 +48,7 @@ def ingest_parsed(parsed: DataFrame, out: str) -> DataFrame:
         F.col("key").alias("column_name"),
         U.null_tokens(F.col("value")).alias("value"),
     )
-    cells = U.table_cells(parsed).unionByName(json_as_rows)
+    cells = U.table_cells(parsed, keep_empty=True).unionByName(json_as_rows)
     (
         cells.repartitionByRange("file_id")
         .sortWithinPartitions("file_id", "row_no", "ordinal")
@@ -73,27 +76,27 @@ def extract_file_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_csv_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every loaded CSV upload as one long table of cells."""
-    return U.table_cells(parsed_uploads(spark, base_dir), ("csv",))
+    return U.table_cells(parsed_uploads(spark, base_dir, ("csv",)))
 
 
 def scan_tsv_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every loaded tab-separated upload as one long table of cells."""
-    return U.table_cells(parsed_uploads(spark, base_dir), ("tsv",))
+    return U.table_cells(parsed_uploads(spark, base_dir, ("tsv",)))
 
 
 def scan_xlsx_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first sheet of every workbook upload as one long table of cells."""
-    return U.table_cells(parsed_uploads(spark, base_dir), ("xlsx",))
+    return U.table_cells(parsed_uploads(spark, base_dir, ("xlsx",)))
 
 
 def scan_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every JSON upload that parses, as one long table of record fields."""
-    return U.json_cells(parsed_uploads(spark, base_dir))
+    return U.json_cells(parsed_uploads(spark, base_dir, ("json",)))
 
 
 def infer_upload_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """The type of every column of every loaded CSV and TSV upload."""
-    return U.infer_cell_types(U.table_cells(parsed_uploads(spark, base_dir), ("csv", "tsv")))
+    return U.infer_cell_types(U.table_cells(parsed_uploads(spark, base_dir, ("csv", "tsv")), keep_empty=True))
 
 
 def clean_upload_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +106,8 @@ def clean_upload_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_all_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type, fill, cardinality and numeric range of every column of every loaded CSV upload."""
-    parsed = parsed_uploads(spark, base_dir)
-    return U.profile_cells(U.table_cells(parsed, ("csv",)), U.load_report(parsed))
+    parsed = parsed_uploads(spark, base_dir, ("csv",))
+    return U.profile_cells(U.table_cells(parsed, keep_empty=True), U.load_report(parsed))
 
 
 def duplicate_upload_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,13 +132,13 @@ def _text(c: Column, dtype: T.DataType) -> Column:
 def profile_samples(df: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
     """``(column_name, samples)``: up to ``n`` distinct non-missing values per column, as text.
 
-    Values are unpivoted into ``(ordinal, text)``, reduced to distinct pairs with
-    a partial aggregation, and the ``n`` with the smallest seeded hash are kept
-    per column. The ``row_number() <= n`` filter becomes a per-partition group
-    limit before the shuffle, so no task ever holds a whole column.
+    The values with the ``n`` smallest seeded hashes are kept per column. The
+    ``row_number() <= n`` filter becomes a per-partition group limit before the
+    shuffle, so no task ever holds a whole column.
     """
     fields = df.schema.fields
-    per_col = samples_from_distinct(distinct_cells(df), n, seed)
+    cells = hashed_cells(df, seed)
+    per_col = samples_from_cells(cells, distinct_hashes(cells), n)
     names = df.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(fields)], "ordinal int, column_name string"
     )
@@ -260,18 +260,30 @@ def _finite_number(c: Column, dtype: T.DataType) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
-def _tag_tests(t: Column, num: Column, name: str) -> dict[str, Column]:
-    """The tag tests of one column, over its trimmed text ``t`` and finite numeric value ``num``."""
+NUMERIC_TAGS = ("zip code", "latitude", "longitude", "number")  # the tags that a numeric column can get
+
+
+def _tag_tests(t: Column, num: Column, name: str, dtype: T.DataType) -> dict[str, Column]:
+    """The tag tests of one column, over its trimmed text ``t`` and finite numeric value ``num``.
+
+    A cheap look at the length or a required character comes before each pattern.
+    """
+    hopeful = {
+        "email": t.contains("@"), "url": t.startswith("http"), "ip address": F.length(t) <= 15,
+        "zip code": F.length(t) <= 10,
+    }
     lname = name.lower()
     tests: dict[str, Column] = {}
     for tag, pattern, hints in TAG_RULES:
         if hints is not None and not any(h in lname for h in hints):
             continue
+        if is_numeric(dtype) and tag not in NUMERIC_TAGS:
+            continue
         if tag == "ip address":
             parts = F.split(t, r"\.")
-            test = t.rlike(pattern) & F.forall(parts, lambda p: p.cast("int") <= 255)
+            test = hopeful[tag] & t.rlike(pattern) & F.forall(parts, lambda p: p.cast("int") <= 255)
         elif pattern is not None:
-            test = t.rlike(pattern)
+            test = hopeful[tag] & t.rlike(pattern)
         elif tag == "gender":
             test = (F.length(t) <= max(len(g) for g in GENDER_VALUES)) & F.lower(t).isin(*GENDER_VALUES)
         elif tag == "latitude":
@@ -312,7 +324,7 @@ def tag_semantic_types(df: DataFrame, min_share: float = TAG_SHARE) -> DataFrame
         t, num = F.col(f"t{i}"), F.col(f"n{i}")
         flags.append(t.isNotNull().cast("int").alias(f"nn{i}"))
         plan[i] = []
-        for k, (tag, test) in enumerate(_tag_tests(t, num, f.name).items()):
+        for k, (tag, test) in enumerate(_tag_tests(t, num, f.name, f.dataType).items()):
             flags.append((t.isNotNull() & test).cast("int").alias(f"t{i}_{k}"))
             plan[i].append(tag)
     if flags:
@@ -345,36 +357,43 @@ def _distinct_text(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNotNull(), _text(c, dtype))
 
 
-def distinct_cells(df: DataFrame) -> DataFrame:
-    """``(ordinal, text)``: the distinct non-missing values of every column, 0-based ordinal.
-
-    One pass unpivots the rows; a partial aggregation drops repeats in each
-    task before the shuffle.
-    """
+def hashed_cells(df: DataFrame, seed: int) -> DataFrame:
+    """``(ordinal, text, h1, h2)``: every non-missing cell, 0-based ordinal, with a 128-bit hash of its text."""
     entries = [
         F.struct(F.lit(i).alias("ordinal"), _distinct_text(quoted(f.name), f.dataType).alias("text"))
         for i, f in enumerate(df.schema.fields)
     ]
     cells = df.select(F.inline(F.array(*entries))).filter(F.col("text").isNotNull())
-    return cells.groupBy("ordinal", "text").agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
+    return cells.select(
+        "*", *[F.xxhash64(F.lit(seed + k), "ordinal", "text").alias(f"h{k + 1}") for k in range(2)]
+    )
+
 
+def distinct_hashes(cells: DataFrame) -> DataFrame:
+    """``(ordinal, h1, h2)``: one row per distinct value of every column; no text crosses the shuffle."""
+    return cells.select("ordinal", "h1", "h2").distinct()
 
-def samples_from_distinct(distinct: DataFrame, n: int, seed: int) -> DataFrame:
-    """``(ordinal, samples)``: the ``n`` distinct texts with the smallest seeded hash per column."""
-    h = F.xxhash64(F.lit(seed), F.col("ordinal"), F.col("text"))
-    w = Window.partitionBy("ordinal").orderBy(h, F.col("text"))
-    picked = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+
+def samples_from_cells(cells: DataFrame, distinct: DataFrame, n: int) -> DataFrame:
+    """``(ordinal, samples)``: the ``n`` distinct texts with the smallest seeded hash per column.
+
+    The smallest hashes, at most ``n`` per column, are looked up among the
+    cells, so only texts that become samples leave their tasks.
+    """
+    w = Window.partitionBy("ordinal").orderBy("h1", "h2")
+    first = distinct.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    picked = cells.join(F.broadcast(first), ["ordinal", "h1", "h2"])
     return picked.groupBy("ordinal").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_rn", "text"))), lambda s: s["text"]).alias("samples")
+        F.transform(F.array_sort(F.collect_set(F.struct("_rn", "text"))), lambda s: s["text"]).alias("samples")
     )
 
 
 def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: str = "default") -> DataFrame:
     """The full profile: ``column_name, ordinal, kind, std, min_value, max_value, num_unique_values, samples``.
 
-    Two passes over the table, whatever its width: one plain aggregation for
-    kinds, spread and ranges, and one unpivot reduced to distinct (column, value)
-    pairs, from which both the distinct counts and the samples are taken.
+    Three passes over the table, whatever its width: one plain aggregation for
+    kinds, spread and ranges, one reduced to the distinct hashes of each
+    column's values, and one that looks up the texts of the samples.
     ``method='columns'`` returns only ``column_name, ordinal`` from the schema.
     """
     fields = df.schema.fields
@@ -384,9 +403,10 @@ def profile_dataset(df: DataFrame, n_samples: int = 3, seed: int = 42, method: s
         )
     if method != "default":
         raise ValueError(f"unknown profile method {method!r}")
-    distinct = distinct_cells(df)
+    cells = hashed_cells(df, seed)
+    distinct = distinct_hashes(cells)
     uniques = distinct.groupBy(F.col("ordinal").alias("_i")).agg(F.count(F.lit(1)).alias("num_unique_values"))
-    samples = samples_from_distinct(distinct, n_samples, seed).withColumnRenamed("ordinal", "_i")
+    samples = samples_from_cells(cells, distinct, n_samples).withColumnRenamed("ordinal", "_i")
 
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartframe.sources import uploads as U
+from chartframe.sources.tables import typed_columns
 
 
 def read_files(spark: SparkSession, path: str, glob: str | None = None, encoding: str = "UTF-8") -> DataFrame:
@@ -31,6 +32,23 @@ def extract_columns(spark: SparkSession, path: str, glob: str | None = None, enc
     return census.join(files.select("file_id", "path"), "file_id").select("path", "ordinal", "column_name", "error")
 
 
+def read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of one workbook as a table, its first row as the header and types from the values.
+
+    A column without a name, or with an earlier column's, is named after its
+    place. A damaged workbook raises ``ValueError``.
+    """
+    book = U.parse_uploads(read_files(spark, path))
+    found = book.select("status", "header").first()
+    if found is None or found.status != "loaded":
+        raise ValueError(f"cannot read the workbook {path}")
+    names: list[str] = []
+    for i, name in enumerate(found.header):
+        names.append(f"{name or 'column'}_{i + 1}" if not name or name in names else name)
+    rows = book.select(F.explode("rows").alias("row"))
+    return typed_columns(rows.select(*[U.null_tokens(F.get("row", F.lit(i))).alias(n) for i, n in enumerate(names)]))
+
+
 def scan_xlsx(spark: SparkSession, path: str, schema: T.StructType | str, glob: str = "*.xlsx") -> DataFrame:
     """The first sheet of every workbook under ``path`` as one table of ``schema``.
 

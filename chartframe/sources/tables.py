@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartframe.functions.values import quoted
+
 MISSING_TOKENS = (
     # The missing-value spellings recognized in uploaded text cells (pandas' defaults).
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -15,6 +17,10 @@ MISSING_TOKENS = (
 )
 
 
+LONG_TEXT = r"^[+-]?[0-9]+\z"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Where a named dataset is stored below ``base_dir``: ``<name>.parquet``."""
     if "://" in base_dir:
@@ -33,10 +39,10 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ",") -> DataFrame:
-    """Headed delimited text as string columns, missing-value tokens as null.
+    """Headed delimited text as typed columns, missing-value tokens as null.
 
-    Quoted fields may hold separators, doubled quotes and line breaks. Types are
-    left as text; :mod:`chartframe.plans.uploads` chooses them from the values.
+    Quoted fields may hold separators, doubled quotes and line breaks. Types
+    come from the values, see :func:`typed_columns`.
     """
     df = (
         spark.read.option("header", True)
@@ -50,9 +56,35 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str =
         .option("emptyValue", "")
         .csv(path)
     )
-    return df.select(
-        *[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), None).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns]
-    )
+    return typed_columns(df.select(*[F.when(~quoted(c).isin(*MISSING_TOKENS), quoted(c)).alias(c) for c in df.columns]))
+
+
+def typed_columns(df: DataFrame) -> DataFrame:
+    """Text columns cast to the narrowest type that holds every value: bigint, double, boolean or string.
+
+    One aggregation over the table decides for all columns; a column without
+    values is double.
+    """
+    tests = []
+    for i, name in enumerate(df.columns):
+        v = quoted(name)
+        tests += [
+            F.count(v).alias(f"n{i}"),
+            F.count_if(v.rlike(LONG_TEXT) & v.try_cast("bigint").isNotNull()).alias(f"bigint{i}"),
+            F.count_if(v.rlike(DOUBLE_TEXT)).alias(f"double{i}"),
+            F.count_if(F.lower(v).isin("true", "false")).alias(f"boolean{i}"),
+        ]
+    if not tests:
+        return df
+    counts = df.agg(*tests).first()
+
+    def kind(i: int) -> str:
+        if counts[f"n{i}"] == 0:
+            return "double"
+        fits = (k for k in ("bigint", "double", "boolean") if counts[f"{k}{i}"] == counts[f"n{i}"])
+        return next(fits, "string")
+
+    return df.select(*[quoted(name).cast(kind(i)).alias(name) for i, name in enumerate(df.columns)])
 
 
 def scan_tsv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
@@ -75,6 +107,10 @@ def read_table(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         return scan_json(spark, path, encoding)
     if ext == "parquet":
         return scan_parquet(spark, path)
+    if ext == "xlsx":
+        from chartframe.sources.files import read_workbook
+
+        return read_workbook(spark, path)
     if ext in ("feather", "arrow"):
         from chartframe.sources.feather import scan_feather
 

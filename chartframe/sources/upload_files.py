@@ -10,8 +10,9 @@ from __future__ import annotations
 import io
 import json
 import re
-import unicodedata
+import struct
 import zipfile
+import zlib
 from dataclasses import dataclass
 from xml.etree import ElementTree
 
@@ -46,59 +47,40 @@ def decode(content: bytes, encoding: str | None) -> str:
         raise Unreadable(str(exc)) from exc
 
 
+CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f]")
+#: One field and what ends it: an optional quoted part, then text up to the separator, LF or CRLF.
+FIELDS = {
+    sep: re.compile(
+        rf'(?:"([^"]*+(?:""[^"]*+)*+)")?+([^{sep}\r\n]*+(?:\r(?!\n)[^{sep}\r\n]*+)*+)({sep}|\r?\n|\Z)'
+    )
+    for sep in ",\t"
+}
+
+
 def parse_delimited(text: str, sep: str) -> list[list[str]]:
     """Records of a delimited text with RFC 4180 quoting.
 
     A quoted field may hold separators, line breaks and doubled quotes (one
-    quote each). Records end at LF or CRLF; a final line break adds no record
-    and empty lines are skipped. An unclosed quote or a control character other
-    than tab, CR and LF raises :class:`Unreadable`.
+    quote each). Records end at LF or CRLF, and a lone CR is text; a final line
+    break adds no record and empty lines are skipped. An unclosed quote or a
+    control character other than tab, CR and LF raises :class:`Unreadable`.
     """
-    for ch in text:
-        if ch not in "\t\r\n" and unicodedata.category(ch) == "Cc":
-            raise Unreadable(f"control character {ord(ch):#x}")
+    if found := CONTROL.search(text):
+        raise Unreadable(f"control character {ord(found[0]):#x}")
     records: list[list[str]] = []
     row: list[str] = []
-    buf: list[str] = []
-    i, n = 0, len(text)
-    in_quotes = False
-    field_started = False
-    while i < n:
-        ch = text[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    buf.append('"')
-                    i += 2
-                    continue
-                in_quotes = False
-            else:
-                buf.append(ch)
-            i += 1
-            continue
-        if ch == '"' and not buf and not field_started:
-            in_quotes = True
-            field_started = True
-        elif ch == sep:
-            row.append("".join(buf))
-            buf, field_started = [], False
-        elif ch == "\n" or ch == "\r":
-            if ch == "\r" and i + 1 < n and text[i + 1] == "\n":
-                i += 1
-            row.append("".join(buf))
-            if row != [""] or field_started:
+    at, match = 0, FIELDS[sep].match
+    while at < len(text) or row:
+        field = match(text, at)
+        quoted, plain, end = field.groups()
+        if quoted is None and plain.startswith('"'):
+            raise Unreadable("unclosed quote")
+        row.append(plain if quoted is None else quoted.replace('""', '"') + plain)
+        at = field.end()
+        if end != sep:
+            if len(row) > 1 or row[0] or quoted is not None:
                 records.append(row)
-            row, buf, field_started = [], [], False
-        else:
-            buf.append(ch)
-            field_started = True
-        i += 1
-    if in_quotes:
-        raise Unreadable("unclosed quote")
-    if buf or row or field_started:
-        row.append("".join(buf))
-        if row != [""] or field_started:
-            records.append(row)
+            row = []
     return records
 
 
@@ -158,6 +140,11 @@ def _plain(v):
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+#: What damaged archives, compressed streams, sheets and references into the shared strings raise.
+DAMAGE = (
+    zipfile.BadZipFile, zlib.error, struct.error, ElementTree.ParseError, LookupError, ValueError, OSError, EOFError,
+    RuntimeError,
+)
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -173,14 +160,19 @@ def _text_of(node) -> str:
 
 
 def parse_xlsx(content: bytes) -> list[tuple[int, dict[int, str | None]]]:
-    """Rows of the first sheet as ``(row number, {column number: text})``, both 1-based."""
+    """Rows of the first sheet as ``(row number, {column number: text})``, both 1-based.
+
+    Damage anywhere in the workbook raises :class:`Unreadable`.
+    """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        sheet_path = _first_sheet_path(zf)
-        shared = _shared_strings(zf)
-        root = ElementTree.fromstring(zf.read(sheet_path))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError) as exc:
+        return _sheet_rows(zipfile.ZipFile(io.BytesIO(content)))
+    except DAMAGE as exc:
         raise Unreadable(str(exc)) from exc
+
+
+def _sheet_rows(zf: zipfile.ZipFile) -> list[tuple[int, dict[int, str | None]]]:
+    shared = _shared_strings(zf)
+    root = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
     rows: list[tuple[int, dict[int, str | None]]] = []
     next_row = 1
     for row in root.iter(f"{{{_NS['m']}}}row"):
@@ -243,9 +235,8 @@ def parse_upload(file_name: str | None, encoding: str | None, content: bytes | N
     try:
         if fmt in ("csv", "tsv"):
             records = parse_delimited(decode(data, encoding), "," if fmt == "csv" else "\t")
-            if not records:
-                return ParsedFile(fmt, "empty")
-            return ParsedFile(fmt, "loaded", header=records[0], rows=records[1:])
+            # A file of empty lines only is a table without columns.
+            return ParsedFile(fmt, "loaded", header=records[0] if records else [], rows=records[1:])
         if fmt == "json":
             doc = parse_json_document(decode(data, encoding))
             records, all_objects = json_records(doc)

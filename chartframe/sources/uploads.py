@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartframe.operators.prepare import clean_column_name_expr
-from chartframe.sources.tables import MISSING_TOKENS
+from chartframe.sources.tables import DOUBLE_TEXT, LONG_TEXT, MISSING_TOKENS
 from chartframe.sources.upload_files import parse_upload
 
 PARSED_SCHEMA = (
@@ -47,12 +47,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["file_id", "file_name", "format", "status", "header", "rows", "records"])
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
+def parse_uploads(files: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """One row per uploaded file: format, status, header and rows (or JSON records).
 
     ``files`` needs ``file_id, file_name, encoding, content``. Status is
-    'loaded', 'empty', 'unreadable' or 'unsupported'.
+    'loaded', 'empty', 'unreadable' or 'unsupported'. With ``formats`` only
+    files with those extensions are read, chosen before any byte is decoded.
     """
+    if formats is not None:
+        files = files.filter(F.lower(F.regexp_extract("file_name", r"(?s)\.([^.]*)\z", 1)).isin(*formats))
     return files.select("file_id", "file_name", "encoding", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
@@ -75,14 +78,18 @@ def load_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def table_cells(parsed: DataFrame, formats: Sequence[str] = ("csv", "tsv", "xlsx")) -> DataFrame:
+def table_cells(
+    parsed: DataFrame, formats: Sequence[str] = ("csv", "tsv", "xlsx"), keep_empty: bool = False
+) -> DataFrame:
     """``(file_id, row_no, ordinal, column_name, value)`` of every loaded tabular file.
 
     Missing-value tokens become null; a row shorter than the header gives null
-    for the missing fields.
+    for the missing fields. With ``keep_empty`` the columns of a file without
+    data rows appear once, with a null ``row_no`` and value.
     """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     files = parsed.filter((F.col("status") == "loaded") & F.col("format").isin(*formats))
-    rows = files.select("file_id", "header", F.posexplode("rows").alias("_r", "_row"))
+    rows = files.select("file_id", "header", explode("rows").alias("_r", "_row"))
     cells = rows.select(
         "file_id",
         (F.col("_r") + 1).cast("long").alias("row_no"),
@@ -138,10 +145,6 @@ def header_census(parsed: DataFrame, formats: Sequence[str] = ("csv", "json", "x
     return named.unionByName(errors)
 
 
-LONG_TEXT = r"^[+-]?[0-9]+\z"
-DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
-
 def infer_cell_types(cells: DataFrame) -> DataFrame:
     """``(file_id, ordinal, column_name, inferred_type)`` from the non-null cell texts of each column.
 

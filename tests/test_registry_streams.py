@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartframe.jobs.registry_jobs import FILE_REGISTRY_CURRENT_SQL, LATEST_SPEC_PER_GOAL_SQL
 from chartframe.jobs.stream_jobs import STREAM_DEPARTMENT_DAILY_STATS_SQL
-from chartframe.operators.keyed_table import current_version, merge_newest, upsert
+from chartframe.operators.keyed_table import current_version, merge_newest, read_current, upsert
 from chartframe.plans.registry import file_summaries, gone_files, registry_rows
 from chartframe.streaming.department_stats import run_department_daily_stats
 from chartframe.streaming.file_registry import run_file_registry
@@ -59,6 +59,14 @@ def test_registry_batch_and_idempotent_merge(spark, scratch):
     assert current_version(spark, path) == 2
 
 
+def test_last_deletion_leaves_an_empty_table(spark, scratch):
+    path = os.path.join(scratch, "table")
+    row = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    upsert(spark, path, row, ["id"])
+    assert upsert(spark, path, row.limit(0), ["id"], deletes=row.select("id")).count() == 0
+    assert read_current(spark, path, row.schema).count() == 0 and current_version(spark, path) == 2
+
+
 def test_registry_sql_matches(spark, duck):
     con = duckdb.connect()
     con.sql(f"CREATE TABLE file_events ({EVENT_SCHEMA.replace('bigint', 'BIGINT').replace('timestamp_ntz', 'TIMESTAMP')})")

@@ -1,8 +1,10 @@
 import io
 import zipfile
 
+import pytest
+
 from chartframe.sources import uploads as U
-from chartframe.sources.upload_files import parse_delimited, parse_upload
+from chartframe.sources.upload_files import Unreadable, parse_delimited, parse_upload
 from tests.helpers import by_key
 
 # Made-up uploads: awkward headers, Latin-1 bytes, quoted commas and line breaks, doubled quotes,
@@ -64,6 +66,35 @@ def test_parse_delimited_rules():
     assert parse_delimited('a,b\r\n"1,2","x""y"\r\n\r\n3,\n', ",") == [["a", "b"], ["1,2", 'x"y'], ["3", ""]]
     assert parse_delimited("a\n", ",") == [["a"]]
     assert parse_delimited('a,"b\r\nc"\n', ",") == [["a", "b\r\nc"]]
+    assert parse_delimited('a\rb,"c"d\n"",', ",") == [["a\rb", "cd"], ["", ""]]
+    for text in ('"a""', 'x,"', '"a\nb,c'):
+        with pytest.raises(Unreadable):
+            parse_delimited(text, ",")
+
+
+def damaged_workbooks() -> list[bytes]:
+    """Made-up damage: a compressed stream with changed bytes, and a reference to a missing shared string."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/worksheets/sheet1.xml", "<worksheet>" + "<row/>" * 500 + "</worksheet>")
+    stream = bytearray(buf.getvalue())
+    stream[60:70] = b"\xff" * 10
+    return [bytes(stream), xlsx_bytes().replace(b"<v>0</v>", b"<v>9</v>")]
+
+
+def test_bad_and_empty_files_beside_good_ones(spark):
+    files = [("a.csv", b"x,y\n"), ("b.csv", b"\n"), ("c.xlsx", xlsx_bytes())]
+    files += [(f"{i}.xlsx", book) for i, book in enumerate(damaged_workbooks())]
+    frame = spark.createDataFrame(
+        [(i, name, "UTF-8", content) for i, (name, content) in enumerate(files)],
+        "file_id bigint, file_name string, encoding string, content binary",
+    )
+    report = by_key(U.load_report(U.parse_uploads(frame)).collect(), "file_id")
+    assert [report[i].status for i in range(5)] == ["loaded", "loaded", "loaded", "unreadable", "unreadable"]
+    assert [(report[i].n_rows, report[i].n_columns) for i in range(2)] == [(0, 2), (0, 0)]
+    cells = U.table_cells(U.parse_uploads(frame, ["csv"]), keep_empty=True)
+    types = U.infer_cell_types(cells).orderBy("file_id", "ordinal").collect()
+    assert [(r.file_id, r.column_name, r.inferred_type) for r in types] == [(0, "x", "double"), (0, "y", "double")]
 
 
 def test_load_report(spark):
