@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartframe.jobs.upload_jobs import parsed_uploads
+from chartframe.plans.dashboard import with_chart_defaults
 from chartframe.plans.replies import audit_specs, extract_limits, normalize_goals, split_questions
 from chartframe.plans.upload_analysis import RESULT_COLUMNS, run_specs_on_cells
 from chartframe.session import output_dir
@@ -40,9 +41,8 @@ def _run(specs: DataFrame, cells: DataFrame, columns: DataFrame, types: DataFram
         specs.select("spec_key", "file_id", "spec_json"), columns, id_col="spec_key", dataset_col="file_id"
     ).join(specs.select("spec_key", "file_id", "limit_override"), "spec_key")
     audited = audited.withColumn("limit", F.coalesce("limit_override", "limit")).persist()
-    valid = audited.filter(F.col("error").isNull()).select(
-        "file_id", "spec_key", "x", "y", F.when(F.col("agg") != "", F.col("agg")).alias("agg"),
-        "sort_by", "sort_order", "limit",
+    valid = with_chart_defaults(audited.filter(F.col("error").isNull())).select(
+        "file_id", "spec_key", "x", "y", "agg", "sort_by", "sort_order", "limit"
     )
     failed = audited.filter(F.col("error").isNotNull()).select(
         "file_id", "spec_key", F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("x"),
@@ -76,15 +76,17 @@ def analyze_upload(spark: SparkSession, base_dir: str, out_path: str | None = No
 def followup_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart data (or the error) of every stored spec reply that answers a logged follow-up instruction.
 
-    Each instruction is split into questions; the first limit phrase among them
-    ('top 10', 'first 3', ...) replaces the spec's own limit, as the service does.
+    Each instruction is split into questions. Where it holds a single one, that
+    question's limit phrase ('top 10', 'first 3', ...) replaces the spec's own
+    limit; the replies do not tell which of several questions they answer, so
+    their specs keep their own.
     """
     parsed = parsed_uploads(spark, base_dir)
     cells, columns, types = _upload_tables(parsed)
     questions = load_table(spark, base_dir, "user_questions")
     pieces = extract_limits(split_questions(questions, "question_id", "text"))
-    limits = pieces.filter(F.col("limit").isNotNull()).groupBy("question_id").agg(
-        F.min_by("limit", "position").alias("limit_override")
+    limits = pieces.groupBy("question_id").agg(
+        F.when(F.count(F.lit(1)) == 1, F.max("limit")).alias("limit_override")
     )
     replies = load_table(spark, base_dir, "model_replies").filter(
         (F.col("kind") == "spec") & F.col("question_id").isNotNull()

@@ -34,7 +34,9 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     """Chart data of every valid spec over its file's cells.
 
     ``specs``: ``file_id, spec_key, x, y, agg, sort_by, sort_order, limit`` (audited,
-    errors removed). ``types``: ``file_id, column_name, inferred_type``.
+    errors removed). ``types``: ``file_id, column_name, inferred_type``. A spec
+    that names no key, no measure to show, or a text measure for a mean, sum or
+    median gives one row with its error.
     Output: ``file_id, spec_key, position, x, value, value_text, error``.
     """
     numeric = types.filter(F.col("inferred_type").isin("long", "double")).dropDuplicates(["file_id", "column_name"])
@@ -46,22 +48,34 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     )
     s = specs.join(y_types, (F.col("file_id") == F.col("_yf")) & (F.col("y") == F.col("_yc")), "left")
     s = s.join(x_types, (F.col("file_id") == F.col("_xf")) & (F.col("x") == F.col("_xc")), "left")
+    other = F.col("agg").isNull() & ~F.col("sort_by").isin(F.col("x"), F.col("y"))
     s = s.select(
         "file_id", "spec_key", "x", "y", "agg", "sort_by", "sort_order", "limit",
+        F.when(other, F.col("sort_by")).alias("_by"),
         F.coalesce("_y_numeric", F.lit(False)).alias("_y_numeric"),
         F.coalesce("_x_numeric", F.lit(False)).alias("_x_numeric"),
     )
-    bad = s.filter(F.col("agg").isin("mean", "sum", "median") & ~F.col("_y_numeric"))
+    error = (
+        F.when(F.col("x").isNull(), F.lit("no key column to chart"))
+        .when(F.col("y").isNull() & ~F.col("agg").eqNullSafe("count"), F.lit("no measure to chart"))
+        .when(
+            F.col("agg").isin("mean", "sum", "median") & ~F.col("_y_numeric"),
+            F.concat(F.lit("aggregation "), F.col("agg"), F.lit(" needs a numeric measure")),
+        )
+    )
+    s = s.withColumn("error", error)
+    bad = s.filter(F.col("error").isNotNull())
     errors = bad.select(
         "file_id", "spec_key", F.lit(None).cast("long").alias("position"), F.lit(None).cast("string").alias("x"),
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("value_text"),
-        F.concat(F.lit("aggregation "), F.col("agg"), F.lit(" needs a numeric measure")).alias("error"),
+        "error",
     )
-    good = s.join(bad.select("spec_key"), "spec_key", "left_anti")
+    good = s.filter(F.col("error").isNull()).drop("error")
 
     xs = _column_cells(cells, good, "x", "_x")
     ys = _column_cells(cells, good, "y", "_y")
     pairs = xs.join(ys, ["spec_key", "row_no"], "left").filter(F.col("_x").isNotNull())
+    pairs = pairs.join(_column_cells(cells, good, "_by", "_s"), ["spec_key", "row_no"], "left")
     pairs = pairs.join(good, "spec_key")
     needs_y = F.col("y").isNotNull()
     pairs = pairs.filter(~needs_y | F.col("_y").isNotNull())
@@ -95,18 +109,25 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
         .otherwise(value.cast("string"))
     )
     points = grouped.select("spec_key", "_x", value.alias("_value"), text.alias("_value_text")).unionByName(
-        pairs.filter(~grouped_specs).select("spec_key", "_x", y_num.alias("_value"), F.col("_y").alias("_value_text"))
+        pairs.filter(~grouped_specs).select(
+            "spec_key", "_x", y_num.alias("_value"), F.col("_y").alias("_value_text"), "_s"
+        ),
+        allowMissingColumns=True,
     )
-    spec_cols = good.select("spec_key", "file_id", "x", "y", "agg", "sort_by", "sort_order", "limit", "_x_numeric")
+    spec_cols = good.select("spec_key", "file_id", "x", "y", "agg", "sort_by", "sort_order", "limit", "_by", "_x_numeric")
     points = points.join(spec_cols, "spec_key")
 
     by_value = F.col("sort_by").isNotNull() & (F.col("sort_by") == F.col("y")) & (F.col("sort_by") != F.col("x"))
     desc = F.lower(F.coalesce(F.col("sort_order"), F.lit("asc"))).isin("desc", "descending")
     key_num = F.when(F.col("_x_numeric"), F.col("_x").try_cast("double"))
     v_num = F.when(~F.isnan(F.col("_value")), F.col("_value"))
-    sort_num = F.when(by_value, v_num).otherwise(key_num)
-    sort_txt = F.when(by_value, F.when(v_num.isNull() & F.col("_value").isNull(), F.col("_value_text"))).otherwise(
-        F.when(key_num.isNull(), F.col("_x"))
+    # A third column sorts its numbers before its other texts.
+    by_other, s_num = F.col("_by").isNotNull(), F.col("_s").try_cast("double")
+    sort_num = F.when(by_value, v_num).when(by_other, s_num).otherwise(key_num)
+    sort_txt = (
+        F.when(by_value, F.when(v_num.isNull() & F.col("_value").isNull(), F.col("_value_text")))
+        .when(by_other, F.when(s_num.isNull(), F.col("_s")))
+        .otherwise(F.when(key_num.isNull(), F.col("_x")))
     )
     w = Window.partitionBy("spec_key").orderBy(
         F.when(~desc, sort_num).asc_nulls_last(),

@@ -14,9 +14,12 @@ def test_specs_run_on_upload_cells(spark):
             (11, 2, "a.b", "Unit Price ($)", "sum", "Unit Price ($)", "desc", 1),
             (11, 3, "a.b", "a b", "mean", None, None, None),
             (2, 4, "a", "b", None, "b", "desc", None),
+            (1, 5, None, "a b", "count", None, None, None),
+            (1, 6, "a.b", None, None, None, None, None),
+            (1, 7, "a.b", "a.b", None, "Unit Price ($)", "desc", 2),
         ],
         "file_id bigint, spec_key bigint, x string, y string, agg string, sort_by string, sort_order string, limit bigint",
-    ).selectExpr("CASE WHEN spec_key < 4 THEN 1 ELSE 2 END AS file_id", "spec_key", "x", "y", "agg", "sort_by", "sort_order", "limit")
+    ).selectExpr("CASE WHEN spec_key = 4 THEN 2 ELSE 1 END AS file_id", "spec_key", "x", "y", "agg", "sort_by", "sort_order", "limit")
     out = {}
     for r in run_specs_on_cells(cells, specs, types).collect():
         out.setdefault(r.spec_key, []).append(r)
@@ -24,3 +27,5 @@ def test_specs_run_on_upload_cells(spark):
     assert [(r.position, r.x, r.value) for r in out[2]] == [(1, "two\nlines", 2.0)]
     assert out[3][0].error == "aggregation mean needs a numeric measure"
     assert [(r.position, r.x, r.value) for r in out[4]] == [(1, "1", 2.0)]
+    assert (out[5][0].error, out[6][0].error) == ("no key column to chart", "no measure to chart")
+    assert [r.x for r in sorted(out[7], key=lambda r: r.position)] == ["two\nlines", "x, y"]
