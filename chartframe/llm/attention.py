@@ -1,41 +1,46 @@
 """A small causal self-attention model in numpy: training steps and windowed scoring.
 
-It reads a text as a sequence of groups, one for every word, and gives the
-probability of each group from the groups before it.
+It reads a text as the sequence of its subwords and gives the probability of
+each from the subwords before it. Subwords are numbered by falling frequency;
+classes of neighbouring numbers split the choice among all of them in two.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-GROUPS = 96
-WIDTH = 16
-WINDOW = 16
-CONTEXT = 4  # positions that a window repeats from the one before it
-BLOCK = 192  # windows that are computed at once
-SHAPES = {
-    "query": (GROUPS, WIDTH),
-    "key": (GROUPS, WIDTH),
-    "value": (GROUPS, WIDTH),
-    "own": (GROUPS, WIDTH),
-    "out": (WIDTH, GROUPS),
-    "bias": (GROUPS,),
-    "near": (WINDOW,),
-}
+WIDTH = 32
+WINDOW = 256
+CONTEXT = 64  # positions that a window repeats from the one before it
+BLOCK = 32  # windows that are computed at once
+CLASSES = 128  # a class has at most one part in this many of all texts' subwords, or is a single one
+MOST_IN_CLASS = 512
 HIDDEN = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
-#: Query and key weights and the distance weights stay within these, so that no exponential overflows.
-LIMITS = {"query": 1.5, "key": 1.5, "near": 8.0}
 APART = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
 
 Weights = dict[str, np.ndarray]
 
 
-def first_weights(groups: np.ndarray) -> Weights:
-    """Weights before training: small fixed random numbers, and the groups' shares (``groups`` are their counts)."""
-    draw = np.random.default_rng(7)
-    made = {k: draw.normal(0, 0.1, shape).astype(np.float32) for k, shape in SHAPES.items()}
-    made["bias"] = np.log((groups + 1) / (groups + 1).sum()).astype(np.float32)
-    made["near"] = (-0.2 * np.arange(WINDOW)).astype(np.float32)
+def class_starts(counts: np.ndarray) -> np.ndarray:
+    """First subword of each class, and the end of the last; ``counts`` fall."""
+    shares = np.cumsum(counts + 1.0) * CLASSES / (counts + 1.0).sum()
+    starts = [0]
+    while starts[-1] < len(counts):
+        done = shares[starts[-1] - 1] if starts[-1] else 0
+        end = int(np.searchsorted(shares, done + 1, side="right"))
+        starts.append(min(len(counts), max(end, starts[-1] + 1), starts[-1] + MOST_IN_CLASS))
+    return np.array(starts)
+
+
+def first_weights(counts: np.ndarray) -> Weights:
+    """Weights before training: small fixed random numbers, and the subwords' shares (``counts`` fall)."""
+    draw, starts = np.random.default_rng(7), class_starts(counts)
+    shapes = {"piece": (len(counts), WIDTH), "out": (len(counts), WIDTH), "kind": (len(starts) - 1, WIDTH)}
+    shapes |= dict.fromkeys(("query", "key", "value", "own"), (WIDTH, WIDTH))
+    made = {k: draw.normal(0, 0.1 if k in ("out", "kind") else 0.3, shape).astype(np.float32) for k, shape in shapes.items()}
+    made["out_bias"] = np.log(counts + 1.0).astype(np.float32)
+    made["kind_bias"] = np.log(np.add.reduceat(counts + 1.0, starts[:-1]) / (counts + 1.0).sum()).astype(np.float32)
+    made["near"] = (-0.05 * np.arange(WINDOW)).astype(np.float32)
     return made
 
 
@@ -53,75 +58,107 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[owner] + nth * step, np.minimum(WINDOW, sizes[owner] - nth * step), np.where(nth, CONTEXT, 0)
 
 
-def attend(weights: Weights, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Attention, its sums and the hidden state in windows of groups; a position sees itself and those before it."""
-    share = weights["query"][seen] @ weights["key"][seen].transpose(0, 2, 1)
-    share += weights["near"][APART] + HIDDEN
-    np.exp(share, out=share)
-    total = share @ np.ones((WINDOW, 1), np.float32)
-    state = share @ weights["value"][seen]
-    state /= total
-    state += weights["own"][seen]
-    return share, total, np.tanh(state, out=state)
-
-
-def log_probability(weights: Weights, groups: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
-    """log10 probability of each position's group in its sequence; ``start`` stands before the first."""
-    before = np.concatenate([[start], groups[:-1]])
+def _blocks(pieces: np.ndarray, sizes: np.ndarray, start: int):
+    """For some windows at a time: the subword before each position, which positions count, and where these are."""
+    before = np.concatenate([[start], pieces[:-1]])
     before[np.cumsum(sizes) - sizes] = start
     first, length, scored = windows(sizes)
-    out = np.empty(len(groups))
-    steps = np.arange(WINDOW)
-    bound = (np.abs(weights["out"]).sum(axis=0) + weights["bias"]).max()  # no score is higher
-    bias = weights["bias"] - bound
+    order = np.argsort(length, kind="stable")  # short windows together need few steps
     for i in range(0, len(first), BLOCK):
-        at = first[i : i + BLOCK, None] + steps
-        counted = (steps >= scored[i : i + BLOCK, None]) & (steps < length[i : i + BLOCK, None])
-        _, _, state = attend(weights, before[np.minimum(at, len(before) - 1)])
-        place = at[counted]
-        scores = state[counted] @ weights["out"]
-        scores += bias
-        chosen = scores[np.arange(len(place)), groups[place]]
-        np.exp(scores, out=scores)
-        out[place] = chosen - np.log(scores @ np.ones(GROUPS, np.float32))
+        own = order[i : i + BLOCK]
+        steps = np.arange(length[own].max())
+        at = np.minimum(first[own, None] + steps, len(pieces) - 1)
+        counted = (steps >= scored[own, None]) & (steps < length[own, None])
+        yield before[at], counted, at[counted]
+
+
+def attend(weights: Weights, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Vectors, queries, keys, values, attention and hidden state; a position sees itself and those before it."""
+    n = seen.shape[1]
+    piece = weights["piece"][seen]
+    query, key, value = (piece @ weights[k] for k in ("query", "key", "value"))
+    share = query @ key.transpose(0, 2, 1)
+    share += weights["near"][APART[:n, :n]] + HIDDEN[:n, :n]
+    share -= share.max(axis=2, keepdims=True)
+    np.exp(share, out=share)
+    share /= share @ np.ones((n, 1), np.float32)
+    return piece, query, key, value, share, np.tanh(share @ value + piece @ weights["own"])
+
+
+def _guess(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen column in each row, and the probabilities of all."""
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(chosen)), chosen]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones((scores.shape[1], 1), np.float32)
+    scores /= total
+    return own - np.log(total[:, 0]), scores
+
+
+def _by_class(starts: np.ndarray, kinds: np.ndarray):
+    """(rows, first subword, end) for every class of several subwords that some row has."""
+    order = np.argsort(kinds, kind="stable")
+    ends = np.cumsum(np.bincount(kinds, minlength=len(starts) - 1))
+    for kind in np.unique(kinds):
+        if starts[kind + 1] - starts[kind] > 1:
+            yield order[ends[kind - 1] if kind else 0 : ends[kind]], starts[kind], starts[kind + 1]
+
+
+def log_probability(weights: Weights, starts: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """log10 probability of each subword in its sequence; ``start`` stands before the first."""
+    out = np.empty(len(pieces))
+    for seen, counted, place in _blocks(pieces, sizes, start):
+        state, wanted = attend(weights, seen)[-1][counted], pieces[place]
+        kinds = np.searchsorted(starts, wanted, side="right") - 1
+        found, _ = _guess(state @ weights["kind"].T + weights["kind_bias"], kinds)
+        for rows, low, high in _by_class(starts, kinds):
+            scores = state[rows] @ weights["out"][low:high].T + weights["out_bias"][low:high]
+            found[rows] += _guess(scores, wanted[rows] - low)[0]
+        out[place] = found
     return out / np.log(10)
 
 
-def train(weights: Weights, groups: np.ndarray, sizes: np.ndarray, start: int, rate: float, state: Weights) -> Weights:
-    """One pass of gradient steps with per-weight rates over all windows; ``state`` keeps the squared gradients."""
-    before = np.concatenate([[start], groups[:-1]])
-    before[np.cumsum(sizes) - sizes] = start
-    first, length, scored = windows(sizes)
-    steps, every = np.arange(WINDOW), np.eye(GROUPS, dtype=np.float32)
-    for i in range(0, len(first), BLOCK):
-        at = np.minimum(first[i : i + BLOCK, None] + steps, len(groups) - 1)
-        counted = (steps >= scored[i : i + BLOCK, None]) & (steps < length[i : i + BLOCK, None])
-        seen = before[at]
-        share, total, hidden = attend(weights, seen)
-        share /= total
-        guess = hidden[counted] @ weights["out"] + weights["bias"]
-        guess = np.exp(guess - guess.max(axis=1, keepdims=True))
-        guess /= guess.sum(axis=1, keepdims=True)
-        guess[np.arange(len(guess)), groups[at[counted]]] -= 1
-        guess /= len(guess)
+def train(
+    weights: Weights, starts: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, start: int, rate: float, state: Weights
+) -> None:
+    """One pass of gradient steps over all windows, in place; ``state`` keeps the sums of squared gradients."""
+
+    def move(name: str, slope: np.ndarray, at: slice | np.ndarray = slice(None)) -> None:
+        if name not in state:
+            state[name] = np.full_like(weights[name], 1e-8)
+        state[name][at] += slope**2
+        weights[name][at] -= rate * slope / np.sqrt(state[name][at])
+
+    for seen, counted, place in _blocks(pieces, sizes, start):
+        piece, query, key, value, share, hidden = attend(weights, seen)
+        own, wanted = hidden[counted], pieces[place]
+        kinds = np.searchsorted(starts, wanted, side="right") - 1
+        _, guess = _guess(own @ weights["kind"].T + weights["kind_bias"], kinds)
+        guess[np.arange(len(kinds)), kinds] -= 1
+        guess /= len(kinds)
+        down = guess @ weights["kind"]
+        move("kind", guess.T @ own)
+        move("kind_bias", guess.sum(axis=0))
+        for rows, low, high in _by_class(starts, kinds):
+            part = own[rows]
+            _, guess = _guess(part @ weights["out"][low:high].T + weights["out_bias"][low:high], wanted[rows] - low)
+            guess[np.arange(len(rows)), wanted[rows] - low] -= 1
+            guess /= len(kinds)
+            down[rows] += guess @ weights["out"][low:high]
+            move("out", guess.T @ part, slice(low, high))
+            move("out_bias", guess.sum(axis=0), slice(low, high))
         back = np.zeros_like(hidden)
-        back[counted] = guess @ weights["out"].T
-        back *= 1 - hidden**2
-        value, query, key = weights["value"][seen], weights["query"][seen], weights["key"][seen]
+        back[counted] = down * (1 - own**2)
         pull = back @ value.transpose(0, 2, 1)
-        pull = share * (pull - (share * pull).sum(axis=2, keepdims=True))
-        rows = every[seen].reshape(-1, GROUPS).T
-        slope = {
-            "out": hidden[counted].T @ guess,
-            "bias": guess.sum(axis=0),
-            "own": rows @ back.reshape(-1, WIDTH),
-            "value": rows @ (share.transpose(0, 2, 1) @ back).reshape(-1, WIDTH),
-            "query": rows @ (pull @ key).reshape(-1, WIDTH),
-            "key": rows @ (pull.transpose(0, 2, 1) @ query).reshape(-1, WIDTH),
-            "near": np.bincount(APART.ravel(), pull.sum(axis=0).ravel(), WINDOW),
-        }
-        for name, gradient in slope.items():
-            state[name] = state.get(name, 1e-8) * 0.99 + 0.01 * gradient**2
-            moved = weights[name] - rate * gradient / (np.sqrt(state[name]) + 1e-8)
-            weights[name] = np.clip(moved, -(most := LIMITS.get(name, 1e3)), most).astype(np.float32)
-    return weights
+        pull -= (share * pull) @ np.ones((pull.shape[2], 1), np.float32)
+        pull *= share
+        slopes = {"query": pull @ key, "key": pull.transpose(0, 2, 1) @ query, "value": share.transpose(0, 2, 1) @ back, "own": back}
+        vectors = piece.reshape(-1, WIDTH)
+        into = sum(slope @ weights[k].T for k, slope in slopes.items()).reshape(-1, WIDTH)
+        for name, slope in slopes.items():
+            move(name, vectors.T @ slope.reshape(-1, WIDTH))
+        n = pull.shape[1]
+        move("near", np.bincount(APART[:n, :n].ravel(), pull.sum(axis=0).ravel(), WINDOW).astype(np.float32))
+        order = np.argsort(seen, axis=None, kind="stable")
+        ids, first = np.unique(seen.ravel()[order], return_index=True)
+        move("piece", np.add.reduceat(into[order], first), ids)

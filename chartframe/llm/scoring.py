@@ -1,10 +1,9 @@
-"""Language-model scores of whole texts: attention over earlier words, corpus counts for the word itself.
+"""Language-model scores of whole texts by attention over all their subwords, smoothed by word counts.
 
-A word enters by its subword ids. The leading subword's group is predicted from
-the words before it by the attention model; within the group, the word's own
-count in the training texts decides, mixed with a spelling from its subwords.
-Every word that the training texts lack shares its group's place for one
-unknown word, as in the add-one baseline that is returned beside the score.
+The attention model reads a text as its full sequence of subword ids and
+predicts each from those before it; a word's probability is the product over
+its subwords. That is mixed with the word's share under add-one counts, the
+baseline that is returned beside the score.
 """
 
 from __future__ import annotations
@@ -29,11 +28,12 @@ from chartframe.llm.common import durable, slices, text_bytes
 HELD_WORDS = 1 << 19
 #: Words that a task remembers or counts before it starts afresh.
 REMEMBERED = 400_000
-#: Share of a word's probability that comes from its spelling.
-SPELLED = 0.05
-#: One training text in this many teaches the attention weights in each round; counts take them all.
-SHARE, ROUNDS = 32, 2
-SHARED_GROUPS = 16
+#: Share of a word's probability that comes from its count.
+COUNTED = 0.2
+#: The training texts are dealt into this many parts; the first teaches weights from which all others go on.
+PARTS = 16
+#: Pieces in which tasks hand over their weights.
+CHUNKS = 256
 END = b""
 
 
@@ -61,11 +61,12 @@ def score_texts(
     least = _held_from(counts)
     held = counts.where(F.col("n") >= least).select(F.xxhash64("word").alias("key"), "n").toPandas()
     tables = Tables(model, _subwords(counts, model), held, total, distinct)
-    for turn in range(ROUNDS):
-        tables.weights = _trained(learned.where(F.expr(f"pmod(xxhash64(id, text), {SHARE}) = {turn}")), tables, turn)
+    part = F.pmod(F.xxhash64("id", "text"), F.lit(PARTS))
+    for turn, taught in enumerate([part == 0, part > 0]):
+        tables.weights = _trained(learned.where(taught), tables, 0.1 * 0.5**turn)
     scored = rows.mapInArrow(
         partial(_score, tables),
-        "row long, key long, n long, spelled double, unit double, id long, held boolean, tokens long, known long,"
+        "row long, key long, spelled double, id long, held boolean, tokens long, known long,"
         " base double, score double",
     )
     rare = counts.where(F.col("n") < least).select(F.xxhash64("word").alias("key"), F.col("n").alias("c"))
@@ -77,10 +78,10 @@ def score_texts(
             F.max("id").alias(id_column),
             F.max("held").alias("held_out"),
             F.max("tokens").alias("n_tokens"),
-            (F.max("known") + F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0))).alias("n_known"),
+            (F.max("known") + F.count("c")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.max("base") + F.sum(F.col("n") * F.log10(times))).alias("base_score"),
-            (F.max("score") + F.sum(F.col("n") * F.log10(F.col("spelled") + F.col("unit") * times))).alias("score"),
+            (F.max("base") + F.sum(F.log10(times))).alias("base_score"),
+            (F.max("score") + F.coalesce(F.sum(F.log10(F.col("spelled") + tables.unit * times)), F.lit(0))).alias("score"),
         )
         .drop("row")
     )
@@ -121,29 +122,21 @@ def _held_from(counts: DataFrame) -> float:
 
 
 def _subwords(counts: DataFrame, model: bytes) -> np.ndarray:
-    """Per subword id: how often it leads a word, how many words it leads, how often it follows."""
+    """How often the training texts have each subword id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(model)
-        found = np.zeros((3, speller.size), np.int64)
+        found = np.zeros(speller.size, np.int64)
         for batch in batches:
             ids, first = speller.spell(batch.column("word").to_pylist())
-            n = batch.column("n").to_numpy()
-            each = np.repeat(n, np.diff(first, append=len(ids)))
-            found[0] += np.bincount(ids[first], n, speller.size).astype(np.int64)
-            found[1] += np.bincount(ids[first], minlength=speller.size)
-            found[2] += np.bincount(ids, each, speller.size).astype(np.int64)
-        some = np.flatnonzero(found[2])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some), *map(pa.array, found[:, some])], names=["id", "leads", "words", "follows"]
-        )
-
-    kinds = ["leads", "words", "follows"]
-    sums = counts.mapInArrow(run, "id long, leads long, words long, follows long").groupBy("id")
-    out = np.zeros((3, Speller(model).size), np.int64)
-    for row in sums.agg(*[F.sum(k) for k in kinds]).collect():
-        out[:, row[0]] = row[1:]
-    out[2] -= out[0]
+            each = np.repeat(batch.column("n").to_numpy(), np.diff(first, append=len(ids)))
+            found += np.bincount(ids, each, speller.size).astype(np.int64)
+        some = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(found[some])], names=["id", "n"])
+
+    out = np.zeros(Speller(model).size, np.int64)
+    for row in counts.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+        out[row[0]] = row[1]
     return out
 
 
@@ -166,46 +159,33 @@ class Speller:
 
 
 class Tables:
-    """What a task needs to score: word and subword counts in use, groups and attention weights."""
+    """What a task needs to score: counts of frequent words, subwords by frequency and attention weights."""
 
     def __init__(self, model: bytes, subwords: np.ndarray, held: object, total: int, distinct: int) -> None:
-        leads, words, follows = subwords
         self.model = model
         order = np.argsort(held["key"].to_numpy())
         self.keys, self.counts = held["key"].to_numpy()[order], held["n"].to_numpy()[order]
-        self.group = group_of(leads)
-        groups = np.bincount(self.group, leads, attention.GROUPS)
         self.known_from = math.log10(total + distinct + 1)
-        self.unit = (1 - SPELLED) / (groups + np.bincount(self.group, words, attention.GROUPS) + 1)
-        self.lead = np.log10((leads + 1) / np.bincount(self.group, leads + 1)[self.group])
-        ends = int(leads.sum())
-        self.follow = np.log10((follows + 1) / (follows.sum() + len(follows) + ends + 1))
-        self.stop = math.log10((ends + 1) / (follows.sum() + len(follows) + ends + 1))
-        self.weights = attention.first_weights(groups)
-
-
-def group_of(leads: np.ndarray) -> np.ndarray:
-    """Each subword's group: frequent ones have their own, the others share some by similar frequency."""
-    order, alone = np.argsort(-leads, kind="stable"), attention.GROUPS - SHARED_GROUPS
-    group = np.empty(len(leads), np.int64)
-    group[order[:alone]] = np.arange(alone)
-    rest = leads[order[alone:]] + 1
-    group[order[alone:]] = alone + np.minimum(SHARED_GROUPS - 1, (np.cumsum(rest) - rest) * SHARED_GROUPS // rest.sum())
-    return group
+        self.unit = COUNTED / (total + distinct + 1)
+        frequent = np.argsort(-subwords, kind="stable")
+        self.rank = np.argsort(frequent)
+        self.starts = attention.class_starts(subwords[frequent])
+        self.weights = attention.first_weights(subwords[frequent])
 
 
 class Words(dict):
-    """Numbers of words, given when first asked for, and columns of what scoring needs of each."""
+    """Numbers of words, given when first asked for, and what scoring needs of each."""
 
     def __init__(self, tables: Tables) -> None:
         self.tables, self.speller = tables, Speller(tables.model)
+        self.end = int(tables.rank[self.speller.end])
         self.restart()
 
     def restart(self) -> None:
         self.clear()
         self.new: list[bytes] = []
-        self.columns = np.zeros((4, 1 << 10))  # own score, baseline, spelled, unit
-        self.keys, self.groups = np.zeros(1 << 10, np.int64), np.zeros(1 << 10, np.int64)
+        self.times, self.keys = np.zeros(0), np.zeros(0, np.int64)  # count and one, NaN if not held
+        self.pieces, self.first = np.zeros(0, np.int64), np.zeros(1, np.int64)  # all words' subwords, and where each begins
         self.number(END)
 
     def __missing__(self, word: bytes) -> int:
@@ -220,24 +200,23 @@ class Words(dict):
         return numbers
 
     def learn(self) -> None:
-        tables, size, start = self.tables, len(self), len(self) - len(self.new)
-        while size > len(self.keys):
-            self.columns = np.concatenate([self.columns, np.zeros_like(self.columns)], axis=1)
-            self.keys, self.groups = np.append(self.keys, self.keys), np.append(self.groups, self.groups)
+        tables = self.tables
         ids, first = self.speller.spell(self.new)
         keys = np.array([xxhash.xxh64_intdigest(w, 42) for w in self.new], np.uint64).view(np.int64)
-        logs = tables.follow[ids]
-        logs[first] = tables.lead[ids[first]]
-        group = tables.group[ids[first]]
-        spelled = SPELLED * 10 ** (np.add.reduceat(logs, first) + tables.stop)
-        unit = tables.unit[group]
         at = np.minimum(np.searchsorted(tables.keys, keys), max(0, len(tables.keys) - 1))
         held = tables.keys[at] == keys if len(tables.keys) else np.zeros(len(keys), bool)
         times = np.where(held, tables.counts[at] + 1 if len(tables.keys) else 0, np.nan)
-        self.columns[:, start:size] = np.log10(spelled + unit * times), np.log10(times), spelled, unit
-        self.keys[start:size], self.groups[start:size] = keys, group
+        self.times, self.keys = np.append(self.times, times), np.append(self.keys, keys)
+        self.first = np.concatenate([self.first[:-1], len(self.pieces) + first, [len(self.pieces) + len(ids)]])
+        self.pieces = np.append(self.pieces, tables.rank[ids])
         self.new = []
 
+    def spelled(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subwords of a sequence of words, and where each word begins."""
+        sizes = self.first[numbers + 1] - self.first[numbers]
+        begins = np.cumsum(sizes) - sizes
+        return self.pieces[np.repeat(self.first[numbers] - begins, sizes) + np.arange(sizes.sum())], begins
+
 
 def _sequences(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of the input with the numbers of their words and each text's size, end included."""
@@ -249,44 +228,61 @@ def _sequences(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[tupl
             yield part, words.number(*(w for t in texts for w in t)), np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def _trained(rows: DataFrame, tables: Tables, turn: int) -> attention.Weights:
-    """The mean of the weights that each task reaches on its texts, weighted by their words."""
+def _text_sizes(begins: np.ndarray, words: np.ndarray, total: int) -> np.ndarray:
+    """Subwords in each text, from where the words begin and how many each text has."""
+    return np.diff(begins[np.cumsum(words) - words], append=total)
+
+
+def _trained(rows: DataFrame, tables: Tables, rate: float) -> attention.Weights:
+    """The mean of the weights that each task reaches on its texts, weighted by their subwords."""
+    start = tables.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, weights, state, seen = Words(tables), dict(tables.weights), {}, 0
-        start = int(words.groups[words[END]])
+        words, weights, state, seen = Words(tables), {k: w.copy() for k, w in start.items()}, {}, 0
         for _, numbers, sizes in _sequences(batches, words):
-            weights = attention.train(weights, words.groups[numbers], sizes, start, 0.01 * 0.5**turn, state)
-            seen += len(numbers)
-        flat = np.concatenate([weights[k].ravel() for k in attention.SHAPES]).astype(np.float64)
+            pieces, begins = words.spelled(numbers)
+            attention.train(weights, tables.starts, pieces, _text_sizes(begins, sizes, len(pieces)), words.end, rate, state)
+            seen += len(pieces)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([flat]), pa.array([seen])], names=["weights", "seen"])
-
-    each = rows.select("text").mapInArrow(run, "weights array<double>, seen long").select("seen", F.posexplode("weights"))
-    means = each.groupBy("pos").agg(F.sum(F.col("col") * F.col("seen")) / F.sum("seen")).orderBy("pos").collect()
+            moved = np.concatenate([(weights[k] - start[k]).ravel() for k in start])
+            parts = [p.tobytes() for p in np.array_split(moved, CHUNKS)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(CHUNKS), pa.int32()), pa.array(parts, pa.binary()), pa.array([seen] * CHUNKS)],
+                names=["chunk", "moved", "seen"],
+            )
+
+    def mean(each: pa.Table) -> pa.Table:
+        seen = each.column("seen").to_numpy()
+        total = sum(np.frombuffer(m.as_buffer(), np.float32) * float(n) for m, n in zip(each.column("moved"), seen))
+        made = (total / seen.sum()).astype(np.float32).tobytes()
+        return pa.table({"chunk": each.column("chunk")[:1], "moved": pa.array([made], pa.binary())})
+
+    made = rows.select("text").mapInArrow(run, "chunk int, moved binary, seen long")
+    means = sorted(made.groupBy("chunk").applyInArrow(mean, "chunk int, moved binary").collect())
     if not means:
-        return tables.weights
-    flat, out, start = np.array([m[1] for m in means], np.float32), {}, 0
-    for name, shape in attention.SHAPES.items():
-        out[name] = flat[start : start + math.prod(shape)].reshape(shape)
-        start += math.prod(shape)
+        return start
+    flat, out, at = np.frombuffer(b"".join(m.moved for m in means), np.float32), {}, 0
+    for name, own in start.items():
+        out[name] = own + flat[at : at + own.size].reshape(own.shape)
+        at += own.size
     return out
 
 
 def _score(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each text, and one for each of its words whose count is still to be joined."""
     words, row = Words(tables), TaskContext.get().partitionId() << 36
-    start = int(words.groups[words[END]])
     for part, numbers, sizes in _sequences(batches, words):
         first, n = np.cumsum(sizes) - sizes, len(sizes)
-        owner = np.repeat(np.arange(n), sizes)
-        own, base = words.columns[:2, numbers]
-        known = ~np.isnan(base)
-        score = attention.log_probability(tables.weights, words.groups[numbers], sizes, start)
-        score += np.where(known, own, 0)
-        pairs, times = np.unique(owner[~known] << 32 | numbers[~known], return_counts=True)
-        ids, rare = row + np.arange(n), pairs & 0xFFFFFFFF
-        lack = [None] * len(pairs)
+        pieces, begins = words.spelled(numbers)
+        each = _text_sizes(begins, sizes, len(pieces))
+        logs = attention.log_probability(tables.weights, tables.starts, pieces, each, words.end)
+        spelled = (1 - COUNTED) * 10 ** np.add.reduceat(logs, begins)
+        times = words.times[numbers]
+        known = ~np.isnan(times)
+        times = np.where(known, times, 1)
+        score = np.where(known, np.log10(spelled + tables.unit * times), 0)
+        ids, rare = row + np.arange(n), np.flatnonzero(~known)
+        lack = [None] * len(rare)
 
         def both(ofs: np.ndarray, more: np.ndarray) -> pa.Array:
             return pa.array(np.concatenate([ofs, more]))
@@ -296,18 +292,16 @@ def _score(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
         yield pa.RecordBatch.from_arrays(
             [
-                both(ids, ids[pairs >> 32]),
-                both(ids, words.keys[rare]),
-                both(np.zeros(n, np.int64), times),
-                both(np.ones(n), words.columns[2, rare]),
-                both(np.ones(n), words.columns[3, rare]),
+                both(ids, np.repeat(ids, sizes)[rare]),
+                both(ids, words.keys[numbers[rare]]),
+                pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(spelled[rare])]),
                 just(part.column("id")),
                 just(part.column("held")),
                 just(pa.array(sizes)),
                 just(pa.array(np.add.reduceat(known.astype(np.int64), first))),
-                just(pa.array(np.add.reduceat(np.where(known, base, 0), first) - sizes * tables.known_from)),
+                just(pa.array(np.add.reduceat(np.log10(times), first) - sizes * tables.known_from)),
                 just(pa.array(np.add.reduceat(score, first))),
             ],
-            names=["row", "key", "n", "spelled", "unit", "id", "held", "tokens", "known", "base", "score"],
+            names=["row", "key", "spelled", "id", "held", "tokens", "known", "base", "score"],
         )
         row += n

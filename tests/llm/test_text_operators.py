@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chartframe.llm import imatch, licences, pieces, quality, rules, scoring
+from chartframe.llm import attention, imatch, licences, pieces, quality, rules, scoring
 from chartframe.llm.queries import piece_model
 from tests.llm.conftest import prose
 
@@ -127,6 +127,27 @@ def test_context_helps_on_held_out_texts(spark):
     assert made.score.sum() > made.base_score.sum()
 
 
+def test_later_and_distant_subwords_count():
+    counts, end = np.full(60, 100), 59
+    starts, weights = attention.class_starts(counts), attention.first_weights(counts)
+    draw = np.random.default_rng(1)
+    texts = draw.integers(10, 50, (400, 60))
+    texts[:, -3] = 50  # the same leading subword for all, then one of two, which decides the last
+    texts[:, -2] = draw.integers(0, 2, 400)
+    texts[:, -1] = 2 + texts[:, -2]
+
+    def last(texts):
+        return attention.log_probability(weights, starts, texts.ravel(), np.full(400, 60), end).reshape(400, 60)[:, -1]
+
+    other = texts.copy()
+    other[:, 10] = 5
+    assert (last(other) != last(texts)).mean() > 0.9
+    state = {}
+    for _ in range(10):
+        attention.train(weights, starts, texts.ravel(), np.full(400, 60), end, 0.1, state)
+    assert last(texts).mean() > -0.15  # one of two without the later subword would be -0.3
+
+
 def test_no_texts_no_scores(no_docs):
     assert scoring.score_texts(no_docs, piece_model(), F.lit(False)).count() == 0
 
