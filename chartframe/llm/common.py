@@ -39,11 +39,6 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def constant_doubles(values: list[float]) -> Column:
-    """A list of numbers as one array constant, however long it is."""
-    return F.split(F.lit(",".join(map(repr, map(float, values)))), ",").cast("array<double>")
-
-
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text, null as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from chartframe.llm.common import constant_doubles, let, words_of
+from chartframe.llm.common import durable, let, words_of
 
 #: Hash buckets of the n-gram counts.
-BUCKETS = 1 << 15
+BUCKETS = 1 << 18
 #: Counts added to every bucket, so that words of a few texts say little.
 PRIOR = 10
 SYMBOLS = "#*$%&|<>"
@@ -28,24 +28,22 @@ def ngram_buckets(words: Column) -> Column:
 
 def likeness_weights(
     docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = 50_000
-) -> list[float]:
-    """For every bucket the log-ratio of its share in trusted texts to its share in all texts.
+) -> DataFrame:
+    """(bucket, weight): the log-ratio of a bucket's share in trusted texts to its share in all texts.
 
-    All texts of ``docs`` are counted, and their counts scaled to the trusted
-    texts' total before both are smoothed. The trusted texts are those of at most
-    ``sample`` ids of ``trusted``, the ones with the smallest hashes; without any, all weights are 0.
+    All texts of ``docs`` are counted, and their counts scaled to the total of
+    the trusted texts, those of at most ``sample`` ids in ``trusted``, before both are
+    smoothed. Without trusted texts all weights are 0.
     """
     ids = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct()
     ids = F.broadcast(ids.orderBy(F.xxhash64(id_column), id_column).limit(sample).withColumn("good", F.lit(1)))
-    grams = docs.select(id_column, F.col(text_column).alias("text")).join(ids, id_column, "left")
-    grams = grams.select("good", words_of(F.col("text")).alias("words"))
-    found = grams.select("good", F.explode(let(F.col("words"), ngram_buckets)).alias("bucket"))
-    counts = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")).toArrow()
-    at, n, good = (counts[c].to_numpy() for c in ("bucket", "n", "good"))
-    weights = np.zeros(BUCKETS)
-    if good.sum():
-        weights[at] = np.log((good + PRIOR) / (n * (good.sum() / n.sum()) + PRIOR))
-    return weights.round(4).tolist()
+    grams = docs.select(id_column, let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets")).join(ids, id_column, "left")
+    found = grams.select("good", F.explode("buckets").alias("bucket"))
+    counts = durable(found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")))
+    n, good = (x or 0 for x in counts.agg(F.sum("n"), F.sum("good")).first())
+    scaled = F.col("n") * (good / max(n, 1))
+    weight = F.log((F.col("good") + PRIOR) / (scaled + PRIOR)) if good else F.lit(0.0)
+    return counts.select("bucket", F.round(weight, 4).alias("weight"))
 
 
 def repeated_words(words: Column) -> Column:
@@ -81,7 +79,22 @@ def _walk(windows: Column, single: Column) -> Column:
     return F.aggregate(windows, start, step, lambda so: so["n"])
 
 
-def apply_rules(docs: DataFrame, weights: list[float], text_column: str = "text", least: float = -0.1) -> DataFrame:
+def with_likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add ``likeness``, the mean weight of a text's n-grams; those without a weight count as 0, and so does an empty text."""
+    own = [F.col(f"`{f.name}`") for f in docs.schema if f.name != "likeness" and isinstance(f.dataType, AtomicType)]
+    keyed = docs.drop("likeness").withColumns({"_key": F.xxhash64(*own), "_more": F.xxhash64(F.lit(1), *own)})
+    grams = docs.select(
+        F.xxhash64(*own).alias("_key"),
+        F.xxhash64(F.lit(1), *own).alias("_more"),
+        let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets"),
+    ).select("_key", "_more", F.explode("buckets").alias("bucket"))  # the keys are hashed once per text
+    whole = F.round(F.coalesce("weight", F.lit(0.0)) * 10_000)  # whole numbers have one sum in any order
+    means = grams.join(F.broadcast(weights), "bucket", "left").groupBy("_key", "_more").agg((F.avg(whole) / 10_000).alias("likeness"))
+    made = keyed.join(means, ["_key", "_more"], "left").drop("_key", "_more")
+    return made.withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
+
+
+def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text", least: float = -0.1) -> DataFrame:
     """All rows and columns of ``docs`` with the rules' figures and verdict.
 
     Words are runs without ASCII white space. New columns: ``n_words``,
@@ -93,30 +106,26 @@ def apply_rules(docs: DataFrame, weights: list[float], text_column: str = "text"
     ``kept``: not failed, and a likeness of at least ``least``. A null text has
     no words and fails. Columns of ``docs`` with these names are replaced.
     """
+    docs = with_likeness(docs, weights, text_column)
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    table = constant_doubles(weights)
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != "")
 
     def figures(words: Column) -> Column:
-        grams = ngram_buckets(words)
-        total = F.aggregate(grams, F.lit(0.0), lambda so, b: so + F.get(table, b))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).alias("n_repeat_words"),
-            (total / F.greatest(2 * F.size(words) - 1, F.lit(1))).alias("likeness"),
         )
 
     def judged(own: Column) -> Column:
         n = own["n_words"]
         failed = (n < 50) | (100 * own["n_repeat_words"] > 50 * n)
         return F.struct(
-            *[own[k].alias(k) for k in ("n_words", "n_repeat_words", "likeness")],
+            *[own[k].alias(k) for k in ("n_words", "n_repeat_words")],
             failed.alias("base_failed"),
-            (~failed & (own["likeness"] >= least)).alias("kept"),
         )
 
     made = docs.withColumn("_rules", let(let(words_of(text), figures), judged))
-    return made.withColumns(
+    made = made.withColumns(
         {
             "n_words": F.col("_rules.n_words"),
             "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
@@ -124,7 +133,6 @@ def apply_rules(docs: DataFrame, weights: list[float], text_column: str = "text"
             "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
             "n_repeat_words": F.col("_rules.n_repeat_words"),
             "base_failed": F.col("_rules.base_failed"),
-            "likeness": F.col("_rules.likeness"),
-            "kept": F.col("_rules.kept"),
         }
     ).drop("_rules")
+    return made.withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= least))

@@ -48,8 +48,8 @@ def test_no_texts_no_ids(no_docs):
     assert pieces.encode_and_decode(no_docs, piece_model()).count() == 0
 
 
-def test_rules_against_plain_python(odd_docs, odd_rows):
-    made = rules.apply_rules(odd_docs, [0.0] * rules.BUCKETS)
+def test_rules_against_plain_python(spark, odd_docs, odd_rows):
+    made = rules.apply_rules(odd_docs, spark.createDataFrame([], "bucket int, weight double"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     want = []
     for doc_id, text, *_ in odd_rows:
@@ -72,7 +72,16 @@ def test_likeness_tells_trusted_words_from_others(spark):
     weights = rules.likeness_weights(docs, docs.where("doc_id < 15"))
     alike = {r.doc_id for r in rules.apply_rules(docs, weights).where("likeness > -0.1").collect()}
     assert alike == set(range(30))
-    assert set(rules.likeness_weights(docs, docs.where("false"))) == {0.0}
+    assert {w.weight for w in rules.likeness_weights(docs, docs.where("false")).collect()} == {0.0}
+
+
+def test_many_trusted_words_do_not_hide_others(spark):
+    good = [" ".join(f"g{part}x{i}" for i in range(1000)) for part in range(40)] * 30
+    other = [" ".join(f"b{i}" for i in range(1000))] * 10
+    docs = spark.createDataFrame(list(enumerate(good + other)), "doc_id long, text string")
+    weights = rules.likeness_weights(docs, docs.where("doc_id < 1200"))
+    made = rules.apply_rules(docs.where("doc_id >= 1200"), weights).collect()
+    assert len(made) == 10 and all(r.likeness < -0.3 for r in made)
 
 
 def test_classifier_orders_grades_on_texts_it_has_not_seen(spark):
