@@ -27,16 +27,15 @@ def ngram_buckets(words: Column) -> Column:
 
 
 def likeness_weights(
-    docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = 50_000
+    docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """(bucket, weight): the log-ratio of a bucket's share in trusted texts to its share in all texts.
 
     All texts of ``docs`` are counted, and their counts scaled to the total of
-    the trusted texts, those of at most ``sample`` ids in ``trusted``, before both are
+    the trusted texts, those with an id in ``trusted``, before both are
     smoothed. Without trusted texts all weights are 0.
     """
-    ids = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct()
-    ids = F.broadcast(ids.orderBy(F.xxhash64(id_column), id_column).limit(sample).withColumn("good", F.lit(1)))
+    ids = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct().withColumn("good", F.lit(1))
     grams = docs.select(id_column, let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets")).join(ids, id_column, "left")
     found = grams.select("good", F.explode("buckets").alias("bucket"))
     counts = durable(found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")))

@@ -75,6 +75,12 @@ def test_likeness_tells_trusted_words_from_others(spark):
     assert {w.weight for w in rules.likeness_weights(docs, docs.where("false")).collect()} == {0.0}
 
 
+def test_every_trusted_text_counts(spark):
+    late = F.xxhash64("doc_id") > int(0.8 * 2**63)  # a tenth, with the largest hashes
+    docs = spark.range(60_000).toDF("doc_id").withColumn("text", F.when(late, "late").otherwise("early"))
+    assert [w.weight for w in rules.likeness_weights(docs, docs).collect()] == [0.0, 0.0]
+
+
 def test_many_trusted_words_do_not_hide_others(spark):
     good = [" ".join(f"g{part}x{i}" for i in range(1000)) for part in range(40)] * 30
     other = [" ".join(f"b{i}" for i in range(1000))] * 10
