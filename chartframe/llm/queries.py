@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartframe.llm import imatch, licences, mixing, quality, rules, scoring, simhash, urls, warc
 from chartframe.llm.common import WHITE_SPACE
 from chartframe.llm.pieces import encode_and_decode
+from chartframe.llm.token_counts import count_tokens
 from chartframe.session import fresh_dir
 from chartframe.sources.tables import load_table
 
@@ -20,6 +21,12 @@ def piece_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_tokenizer(folder: str | None = None) -> str:
+    """The public byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grades from the labels: 0 for toxic texts, 1 for poor ones, 2 for good ones."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
@@ -128,3 +135,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_type",
         F.expr("try_cast(refers_to as long)").alias("refers_to"),
     )
+
+
+def counted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts of every document, and how much of it fits into a context of 1,024 tokens."""
+    return count_tokens(load_table(spark, base_dir, "documents"), byte_tokenizer(), 1024)
