@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from chartframe.llm.common import durable, let, words_of
 
@@ -12,6 +11,8 @@ from chartframe.llm.common import durable, let, words_of
 BUCKETS = 1 << 18
 #: Counts added to every bucket, so that words of a few texts say little.
 PRIOR = 10
+#: Trusted ids, of some 16 bytes each, that are sent to every task; for more, the texts' buckets are shuffled by id.
+SENT_IDS = 2_000_000
 SYMBOLS = "#*$%&|<>"
 
 
@@ -35,7 +36,9 @@ def likeness_weights(
     the trusted texts, those with an id in ``trusted``, before both are
     smoothed. Without trusted texts all weights are 0.
     """
-    ids = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct().withColumn("good", F.lit(1))
+    ids = durable(trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct().withColumn("good", F.lit(1)))
+    if ids.count() <= SENT_IDS:
+        ids = F.broadcast(ids)
     grams = docs.select(id_column, let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets")).join(ids, id_column, "left")
     found = grams.select("good", F.explode("buckets").alias("bucket"))
     counts = durable(found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")))
@@ -79,18 +82,21 @@ def _walk(windows: Column, single: Column) -> Column:
 
 
 def with_likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``likeness``, the mean weight of a text's n-grams; those without a weight count as 0, and so does an empty text."""
-    own = [F.col(f"`{f.name}`") for f in docs.schema if f.name != "likeness" and isinstance(f.dataType, AtomicType)]
-    keyed = docs.drop("likeness").withColumns({"_key": F.xxhash64(*own), "_more": F.xxhash64(F.lit(1), *own)})
-    grams = docs.select(
-        F.xxhash64(*own).alias("_key"),
-        F.xxhash64(F.lit(1), *own).alias("_more"),
-        let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets"),
-    ).select("_key", "_more", F.explode("buckets").alias("bucket"))  # the keys are hashed once per text
-    whole = F.round(F.coalesce("weight", F.lit(0.0)) * 10_000)  # whole numbers have one sum in any order
-    means = grams.join(F.broadcast(weights), "bucket", "left").groupBy("_key", "_more").agg((F.avg(whole) / 10_000).alias("likeness"))
-    made = keyed.join(means, ["_key", "_more"], "left").drop("_key", "_more")
-    return made.withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
+    """Add ``likeness``, the mean weight of a text's n-grams; those without a weight count as 0, and so does an empty text.
+
+    The weights reach the rows as one array of ``BUCKETS`` whole numbers.
+    """
+    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(weights, "bucket", "left")
+    whole = F.round(F.coalesce("weight", F.lit(0.0)) * 10_000).cast("int")  # whole numbers have one sum in any order
+    placed = F.array_sort(F.collect_list(F.struct("bucket", whole.alias("whole"))))
+    table = every.agg(placed.alias("placed")).select("placed.whole").scalar()
+
+    def mean(buckets: Column) -> Column:
+        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum, b: sum + F.get(F.col("_weights"), b))
+        return F.when(F.size(buckets) > 0, total / F.size(buckets) / 10_000).otherwise(0.0)
+
+    likeness = let(let(words_of(F.col(f"`{text_column}`")), ngram_buckets), mean)
+    return docs.withColumn("_weights", table).withColumn("likeness", likeness).drop("_weights")
 
 
 def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text", least: float = -0.1) -> DataFrame:
