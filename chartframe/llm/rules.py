@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
@@ -82,8 +84,17 @@ def _walk(windows: Column, single: Column) -> Column:
     return F.aggregate(windows, start, step, lambda so: so["n"])
 
 
-def with_likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``likeness``, the mean weight of a text's n-grams; those without a weight count as 0, and so does an empty text."""
+def with_likeness(
+    docs: DataFrame,
+    weights: DataFrame,
+    text_column: str = "text",
+    figures: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add ``likeness``, the mean weight of a text's n-grams; those without a weight count as 0, and so does an empty text.
+
+    ``figures`` adds further columns before rows are shuffled, so that texts
+    which the caller drops stay where they are.
+    """
     own = [F.col(f"`{f.name}`") for f in docs.schema if f.name != "likeness" and isinstance(f.dataType, AtomicType)]
     keyed = docs.drop("likeness").withColumns({"_key": F.xxhash64(*own), "_more": F.xxhash64(F.lit(1), *own)})
     grams = docs.select(
@@ -93,7 +104,7 @@ def with_likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text"
     ).select("_key", "_more", F.explode("buckets").alias("bucket"))  # the keys are hashed once per text
     whole = F.round(F.coalesce("weight", F.lit(0.0)) * 10_000)  # whole numbers have one sum in any order
     means = grams.join(F.broadcast(weights), "bucket", "left").groupBy("_key", "_more").agg((F.avg(whole) / 10_000).alias("likeness"))
-    made = keyed.join(means, ["_key", "_more"], "left").drop("_key", "_more")
+    made = figures(keyed).join(means, ["_key", "_more"], "left").drop("_key", "_more")
     return made.withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
 
 
@@ -109,7 +120,6 @@ def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text",
     ``kept``: not failed, and a likeness of at least ``least``. A null text has
     no words and fails. Columns of ``docs`` with these names are replaced.
     """
-    docs = with_likeness(docs, weights, text_column)
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) != "")
 
@@ -127,15 +137,17 @@ def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text",
             failed.alias("base_failed"),
         )
 
-    made = docs.withColumn("_rules", let(let(words_of(text), figures), judged))
-    made = made.withColumns(
-        {
-            "n_words": F.col("_rules.n_words"),
-            "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-            "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
-            "n_repeat_words": F.col("_rules.n_repeat_words"),
-            "base_failed": F.col("_rules.base_failed"),
-        }
-    ).drop("_rules")
+    columns = {
+        "n_words": F.col("_rules.n_words"),
+        "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
+        "n_repeat_words": F.col("_rules.n_repeat_words"),
+        "base_failed": F.col("_rules.base_failed"),
+    }
+
+    def with_figures(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_rules", let(let(words_of(text), figures), judged)).withColumns(columns).drop("_rules")
+
+    made = with_likeness(docs, weights, text_column, with_figures)
     return made.withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= least))
