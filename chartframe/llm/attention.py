@@ -1,8 +1,9 @@
 """A small causal self-attention model in numpy: training steps and windowed scoring.
 
 It reads a text as the sequence of its subwords and gives the probability of
-each from the subwords before it. Subwords are numbered by falling frequency;
-classes of neighbouring numbers split the choice among all of them in two.
+each from the subwords before it. Those that begin a word have the lower
+numbers, and frequent ones come first among either kind; classes of
+neighbouring numbers split the choice among all of them in two.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 32
-WINDOW = 256
-CONTEXT = 64  # positions that a window repeats from the one before it
-BLOCK = 32  # windows that are computed at once
+WINDOW = 64
+CONTEXT = 16  # positions that a window repeats from the one before it
+BLOCK = 256  # windows that are computed at once
 CLASSES = 128  # a class has at most one part in this many of all texts' subwords, or is a single one
 MOST_IN_CLASS = 512
 HIDDEN = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
@@ -21,20 +22,21 @@ APART = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
 Weights = dict[str, np.ndarray]
 
 
-def class_starts(counts: np.ndarray) -> np.ndarray:
-    """First subword of each class, and the end of the last; ``counts`` fall."""
+def class_starts(counts: np.ndarray, border: int = 0) -> np.ndarray:
+    """First subword of each class, and the end of the last; no class has subwords on both sides of ``border``."""
     shares = np.cumsum(counts + 1.0) * CLASSES / (counts + 1.0).sum()
     starts = [0]
     while starts[-1] < len(counts):
         done = shares[starts[-1] - 1] if starts[-1] else 0
         end = int(np.searchsorted(shares, done + 1, side="right"))
-        starts.append(min(len(counts), max(end, starts[-1] + 1), starts[-1] + MOST_IN_CLASS))
+        most = border if starts[-1] < border else len(counts)
+        starts.append(min(most, max(end, starts[-1] + 1), starts[-1] + MOST_IN_CLASS))
     return np.array(starts)
 
 
-def first_weights(counts: np.ndarray) -> Weights:
-    """Weights before training: small fixed random numbers, and the subwords' shares (``counts`` fall)."""
-    draw, starts = np.random.default_rng(7), class_starts(counts)
+def first_weights(counts: np.ndarray, border: int = 0) -> Weights:
+    """Weights before training: small fixed random numbers, and the subwords' shares."""
+    draw, starts = np.random.default_rng(7), class_starts(counts, border)
     shapes = {"piece": (len(counts), WIDTH), "out": (len(counts), WIDTH), "kind": (len(starts) - 1, WIDTH)}
     shapes |= dict.fromkeys(("query", "key", "value", "own"), (WIDTH, WIDTH))
     made = {k: draw.normal(0, 0.1 if k in ("out", "kind") else 0.3, shape).astype(np.float32) for k, shape in shapes.items()}
@@ -104,18 +106,42 @@ def _by_class(starts: np.ndarray, kinds: np.ndarray):
             yield order[ends[kind - 1] if kind else 0 : ends[kind]], starts[kind], starts[kind + 1]
 
 
-def log_probability(weights: Weights, starts: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
-    """log10 probability of each subword in its sequence; ``start`` stands before the first."""
-    out = np.empty(len(pieces))
+def log_probability(
+    weights: Weights, starts: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, start: int, border: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each subword in its sequence, and that of any subword below ``border`` in its place.
+
+    ``start`` stands before the first subword.
+    """
+    out, below = np.empty(len(pieces)), np.empty(len(pieces))
+    lower = (starts[:-1] < border).astype(np.float32)
     for seen, counted, place in _blocks(pieces, sizes, start):
         state, wanted = attend(weights, seen)[-1][counted], pieces[place]
         kinds = np.searchsorted(starts, wanted, side="right") - 1
-        found, _ = _guess(state @ weights["kind"].T + weights["kind_bias"], kinds)
+        found, shares = _guess(state @ weights["kind"].T + weights["kind_bias"], kinds)
+        below[place] = np.log(np.maximum(shares @ lower, np.float32(1e-30)))
         for rows, low, high in _by_class(starts, kinds):
             scores = state[rows] @ weights["out"][low:high].T + weights["out_bias"][low:high]
             found[rows] += _guess(scores, wanted[rows] - low)[0]
         out[place] = found
-    return out / np.log(10)
+    return out / np.log(10), below / np.log(10)
+
+
+def word_log_probability(
+    weights: Weights, starts: np.ndarray, pieces: np.ndarray, begins: np.ndarray, words: np.ndarray, start: int, border: int
+) -> np.ndarray:
+    """log10 probability of each word after those before it; over all words that may follow, they add up to one.
+
+    ``begins`` holds each word's first subword, all of them below ``border``, and
+    ``words`` how many words each text has; its last one is the end. A word's first
+    subword is chosen among those that begin words. Its last is followed by another
+    beginning, which makes it a word and not the first part of a longer one.
+    """
+    sizes = np.diff(begins[np.cumsum(words) - words], append=len(pieces))
+    logs, begun = log_probability(weights, starts, pieces, sizes, start, border)
+    over = np.append(begun[begins[1:]], 0)
+    over[np.cumsum(words) - 1] = 0  # nothing follows the end
+    return np.add.reduceat(logs, begins) - begun[begins] + over
 
 
 def train(

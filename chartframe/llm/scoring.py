@@ -1,9 +1,9 @@
 """Language-model scores of whole texts by attention over all their subwords, smoothed by word counts.
 
 The attention model reads a text as its full sequence of subword ids and
-predicts each from those before it; a word's probability is the product over
-its subwords. That is mixed with the word's share under add-one counts, the
-baseline that is returned beside the score.
+predicts each from those before it, which gives a probability for every word
+that may follow. That is mixed with the word's share of all counted words, so
+that the words that may follow still add up to one.
 """
 
 from __future__ import annotations
@@ -71,6 +71,7 @@ def score_texts(
     )
     rare = counts.where(F.col("n") < least).select(F.xxhash64("word").alias("key"), F.col("n").alias("c"))
     times = F.coalesce("c", F.lit(0)) + 1
+    mixed = F.when(F.col("c").isNull(), F.col("spelled")).otherwise(F.log10(F.pow(F.lit(10.0), "spelled") + tables.unit * F.col("c")))
     return (
         scored.join(rare, "key", "left")
         .groupBy("row")
@@ -81,7 +82,7 @@ def score_texts(
             (F.max("known") + F.count("c")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.max("base") + F.sum(F.log10(times))).alias("base_score"),
-            (F.max("score") + F.coalesce(F.sum(F.log10(F.col("spelled") + tables.unit * times)), F.lit(0))).alias("score"),
+            (F.max("score") + F.coalesce(F.sum(mixed), F.lit(0))).alias("score"),
         )
         .drop("row")
     )
@@ -146,7 +147,7 @@ class Speller:
     def __init__(self, model: bytes) -> None:
         self.library = SentencePieceProcessor(model_proto=model)
         self.size, self.end = self.library.get_piece_size(), self.library.eos_id()
-        self.leads = np.array([self.library.id_to_piece(i)[0] == "▁" for i in range(self.size)])
+        self.leads = np.array([i == self.end or self.library.id_to_piece(i)[0] == "▁" for i in range(self.size)])
 
     def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one word after the other, and where each word's ids begin; the end has an id of its own."""
@@ -166,11 +167,12 @@ class Tables:
         order = np.argsort(held["key"].to_numpy())
         self.keys, self.counts = held["key"].to_numpy()[order], held["n"].to_numpy()[order]
         self.known_from = math.log10(total + distinct + 1)
-        self.unit = COUNTED / (total + distinct + 1)
-        frequent = np.argsort(-subwords, kind="stable")
-        self.rank = np.argsort(frequent)
-        self.starts = attention.class_starts(subwords[frequent])
-        self.weights = attention.first_weights(subwords[frequent])
+        self.unit = COUNTED / max(1, total)
+        leads = Speller(model).leads
+        order, self.border = np.lexsort((-subwords, ~leads)), int(leads.sum())
+        self.rank = np.argsort(order)
+        self.starts = attention.class_starts(subwords[order], self.border)
+        self.weights = attention.first_weights(subwords[order], self.border)
 
 
 class Words(dict):
@@ -274,13 +276,14 @@ def _score(tables: Tables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for part, numbers, sizes in _sequences(batches, words):
         first, n = np.cumsum(sizes) - sizes, len(sizes)
         pieces, begins = words.spelled(numbers)
-        each = _text_sizes(begins, sizes, len(pieces))
-        logs = attention.log_probability(tables.weights, tables.starts, pieces, each, words.end)
-        spelled = (1 - COUNTED) * 10 ** np.add.reduceat(logs, begins)
+        spelled = math.log10(1 - COUNTED) + attention.word_log_probability(
+            tables.weights, tables.starts, pieces, begins, sizes, words.end, tables.border
+        )
         times = words.times[numbers]
         known = ~np.isnan(times)
         times = np.where(known, times, 1)
-        score = np.where(known, np.log10(spelled + tables.unit * times), 0)
+        score = np.zeros(len(times))
+        score[known] = np.log10(10 ** spelled[known] + tables.unit * (times[known] - 1))
         ids, rare = row + np.arange(n), np.flatnonzero(~known)
         lack = [None] * len(rare)
 

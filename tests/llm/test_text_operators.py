@@ -1,5 +1,6 @@
 """Operators on single texts against plain Python versions."""
 
+import itertools
 import math
 import os
 import re
@@ -152,7 +153,7 @@ def test_later_and_distant_subwords_count():
     texts[:, -1] = 2 + texts[:, -2]
 
     def last(texts):
-        return attention.log_probability(weights, starts, texts.ravel(), np.full(400, 60), end).reshape(400, 60)[:, -1]
+        return attention.log_probability(weights, starts, texts.ravel(), np.full(400, 60), end)[0].reshape(400, 60)[:, -1]
 
     other = texts.copy()
     other[:, 10] = 5
@@ -163,6 +164,42 @@ def test_later_and_distant_subwords_count():
     assert last(texts).mean() > -0.15  # one of two without the later subword would be -0.3
 
 
+def test_words_that_may_follow_add_up_to_one():
+    counts, border, end = np.array([50, 40, 30, 6, 4, 2]), 3, 2  # 0 and 1 begin words, 3 to 5 go on, 2 ends a text
+    starts, weights = attention.class_starts(counts, border), attention.first_weights(counts, border)
+    assert border in starts
+    words = [(a, *more) for a in (0, 1) for n in range(6) for more in itertools.product((3, 4, 5), repeat=n)]
+    total = 0
+    for word in [*words, (end,)]:
+        text = [(0, 4), (1,), word, *([(end,)] if word != (end,) else [])]
+        begins = np.cumsum([0, *map(len, text[:-1])])
+        logs = attention.word_log_probability(
+            weights, starts, np.concatenate(text).astype(int), begins, np.array([len(text)]), end, border
+        )
+        total += 10 ** logs[2]
+    assert 0.999 < total < 1.00001  # longer words have the small rest
+
+
+def test_attention_equals_plain_loops():
+    counts, end = np.arange(90, 30, -1), 59
+    starts, weights = attention.class_starts(counts), attention.first_weights(counts)
+    text = np.random.default_rng(2).integers(0, 60, 150)
+    got = attention.log_probability(weights, starts, text, np.array([150]), end)[0]
+    step = attention.WINDOW - attention.CONTEXT
+    for i, wanted in enumerate(text):
+        first = 0 if i < attention.WINDOW else (i - attention.CONTEXT) // step * step
+        seen = [weights["piece"][text[j - 1] if j else end].astype(float) for j in range(first, i + 1)]
+        query = seen[-1] @ weights["query"]
+        pull = [math.exp(query @ (v @ weights["key"]) + weights["near"][len(seen) - 1 - j]) for j, v in enumerate(seen)]
+        value = sum(p * (v @ weights["value"]) for p, v in zip(pull, seen)) / sum(pull)
+        state = np.tanh(value + seen[-1] @ weights["own"])
+        kind = max(k for k, s in enumerate(starts) if s <= wanted)
+        kinds = np.exp(weights["kind"] @ state + weights["kind_bias"])
+        own = np.exp(weights["out"] @ state + weights["out_bias"])
+        share = kinds[kind] / kinds.sum() * own[wanted] / own[starts[kind] : starts[kind + 1]].sum()
+        assert math.isclose(got[i], math.log10(share), abs_tol=1e-4)
+
+
 def test_no_texts_no_scores(no_docs):
     assert scoring.score_texts(no_docs, piece_model(), F.lit(False)).count() == 0
 
