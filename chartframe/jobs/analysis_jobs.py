@@ -23,15 +23,11 @@ from chartframe.sources.tables import load_table
 
 
 def _upload_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cells of every loaded upload (JSON records as rows), its column lists and inferred types."""
-    loaded = parsed.filter(F.col("status") == "loaded")
-    json_rows = U.json_cells(loaded).select(
-        "file_id", F.col("record_no").alias("row_no"), "ordinal", F.col("key").alias("column_name"),
-        U.null_tokens(F.col("value")).alias("value"),
-    )
-    cells = U.table_cells(parsed).unionByName(json_rows)
-    columns = loaded.select("file_id", F.col("header").alias("columns"))
-    types = U.infer_cell_types(cells).select("file_id", "column_name", "inferred_type")
+    """Cells of every loaded upload, its column lists, and the type of each name's first column."""
+    cells = U.row_cells(parsed, keep_empty=True).filter(F.col("column_name").isNotNull())
+    columns = parsed.filter(F.col("status") == "loaded").select("file_id", U.column_names().alias("columns"))
+    types = U.infer_cell_types(cells).groupBy("file_id", "column_name")
+    types = types.agg(F.min_by("inferred_type", "ordinal").alias("inferred_type"))
     return cells, columns, types
 
 

@@ -41,21 +41,7 @@ def ingest_parsed(parsed: DataFrame, out: str) -> DataFrame:
     """
     spark = parsed.sparkSession
     report = U.load_report(parsed)
-    json_as_rows = U.json_cells(parsed.filter(F.col("status") == "loaded")).select(
-        "file_id",
-        F.col("record_no").alias("row_no"),
-        "ordinal",
-        F.col("key").alias("column_name"),
-        U.null_tokens(F.col("value")).alias("value"),
-    )
-    cells = U.table_cells(parsed, keep_empty=True).unionByName(json_as_rows)
-    (
-        cells.repartitionByRange("file_id")
-        .sortWithinPartitions("file_id", "row_no", "ordinal")
-        .write.mode("overwrite")
-        .partitionBy("file_id")
-        .parquet(f"{out}/tables")
-    )
+    U.write_tables(parsed, f"{out}/tables")
     report.filter(F.col("status") != "loaded").select("file_id", "file_name", "format", "status").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejects")

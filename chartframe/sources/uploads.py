@@ -119,6 +119,59 @@ def json_cells(parsed: DataFrame) -> DataFrame:
     )
 
 
+def column_names() -> Column:
+    """All columns of a parsed file: its header, or every key of its JSON records in order of appearance."""
+    keys = F.array_distinct(F.flatten(F.transform("records", lambda record: record["key"])))
+    return F.when(F.col("format") == "json", keys).otherwise(F.col("header"))
+
+
+def row_cells(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``table_cells`` of every loaded file, where each record of a JSON file is a row.
+
+    A JSON key is the same column in all records, wherever it stands in them; a
+    record has no cell for a key that it lacks, and the last value of one that it
+    repeats. With ``keep_empty`` a JSON file without any fields has one row of nulls.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+
+    def last(record: Column) -> Column:
+        return F.filter(
+            record,
+            lambda field, i: ~F.exists(
+                F.slice(record, i + 2, F.size(record)), lambda later: later["key"] == field["key"]
+            ),
+        )
+
+    files = parsed.filter((F.col("status") == "loaded") & (F.col("format") == "json"))
+    records = files.select("file_id", column_names().alias("_names"), explode("records").alias("_r", "_record"))
+    fields = records.select("file_id", "_names", "_r", explode(last(F.col("_record"))).alias("_k", "_field"))
+    rows = fields.select(
+        "file_id",
+        (F.col("_r") + 1).cast("long").alias("row_no"),
+        F.array_position("_names", F.col("_field.key")).cast("int").alias("ordinal"),
+        F.col("_field.key").alias("column_name"),
+        null_tokens(F.col("_field.value")).alias("value"),
+    )
+    return table_cells(parsed, keep_empty=keep_empty).unionByName(rows)
+
+
+def write_tables(parsed: DataFrame, path: str, mode: str = "static") -> None:
+    """Write the cells of every loaded file to ``<path>/file_id=<id>/``.
+
+    A file without data rows has its columns with a null ``row_no``. With
+    ``mode`` 'dynamic' other files' tables below ``path`` stay.
+    """
+    (
+        row_cells(parsed, keep_empty=True)
+        .repartitionByRange("file_id")
+        .sortWithinPartitions("file_id", "row_no", "ordinal")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy("file_id")
+        .parquet(path)
+    )
+
+
 def header_census(parsed: DataFrame, formats: Sequence[str] = ("csv", "json", "xlsx")) -> DataFrame:
     """``(file_id, ordinal, column_name, error)``: header names, or one error row per file.
 

@@ -19,22 +19,7 @@ REPORT_SCHEMA = "file_id bigint, file_name string, format string, status string,
 
 def write_batch(parsed: DataFrame, out: str, batch_id: int) -> None:
     report = U.load_report(parsed)
-    json_rows = U.json_cells(parsed.filter(F.col("status") == "loaded")).select(
-        "file_id",
-        F.col("record_no").alias("row_no"),
-        "ordinal",
-        F.col("key").alias("column_name"),
-        U.null_tokens(F.col("value")).alias("value"),
-    )
-    cells = U.table_cells(parsed).unionByName(json_rows)
-    (
-        cells.repartitionByRange("file_id")
-        .sortWithinPartitions("file_id", "row_no", "ordinal")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_id")
-        .parquet(f"{out}/tables")
-    )
+    U.write_tables(parsed, f"{out}/tables", "dynamic")
     tagged = report.withColumn("batch_id", F.lit(batch_id))
     for name, rows in (("report", tagged), ("rejects", tagged.filter(F.col("status") != "loaded"))):
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(

@@ -1,3 +1,6 @@
+import os
+
+from chartframe.jobs.analysis_jobs import _upload_tables
 from chartframe.plans.upload_analysis import run_specs_on_cells
 from chartframe.sources import uploads as U
 from tests.test_uploads import files_frame
@@ -29,3 +32,26 @@ def test_specs_run_on_upload_cells(spark):
     assert [(r.position, r.x, r.value) for r in out[4]] == [(1, "1", 2.0)]
     assert (out[5][0].error, out[6][0].error) == ("no key column to chart", "no measure to chart")
     assert [r.x for r in sorted(out[7], key=lambda r: r.position)] == ["two\nlines", "x, y"]
+
+
+def test_json_keys_are_columns_wherever_they_stand(spark, scratch):
+    # Made-up files: keys in another order, a missing and a repeated key, headers without rows, no records.
+    files = spark.createDataFrame(
+        [
+            (1, "a.json", "UTF-8", b'[{"k":"p","v":1},{"v":5,"k":"q"},{"v":7},{"k":"q","v":2,"v":3,"w":"late"}]'),
+            (2, "head.csv", "UTF-8", b"a,b\n"),
+            (3, "none.json", "UTF-8", b"[]"),
+        ],
+        "file_id bigint, file_name string, encoding string, content binary",
+    )
+    parsed = U.parse_uploads(files)
+    cells, columns, types = _upload_tables(parsed)
+    assert {r.file_id: r.columns for r in columns.collect()} == {1: ["k", "v", "w"], 2: ["a", "b"], 3: []}
+    specs = spark.createDataFrame(
+        [(1, 1, "k", "v", "sum", None, None, None)],
+        "file_id bigint, spec_key bigint, x string, y string, agg string, sort_by string, sort_order string, limit bigint",
+    )
+    assert {r.x: r.value for r in run_specs_on_cells(cells, specs, types).collect()} == {"p": 1.0, "q": 8.0}
+    U.write_tables(parsed, path := os.path.join(scratch, "tables"))
+    written = [tuple(r) for r in spark.read.parquet(path).where("file_id > 1").select("file_id", "row_no", "column_name").collect()]
+    assert sorted(written, key=str) == [(2, None, "a"), (2, None, "b"), (3, None, None)]
