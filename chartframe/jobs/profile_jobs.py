@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartframe.functions.values import round_doubles
-from chartframe.jobs.common import contest_scores
+from chartframe.jobs.common import car_listings, contest_scores
 from chartframe.plans import profile as R
+from chartframe.plans import suggest as S
 
 NUMERIC_COLUMNS = ("entry_id", "employee_id", "contest_rating", "problems_solved", "latitude", "longitude", "bonus")
 FLOAT_COLUMNS = ("contest_rating", "latitude", "longitude")
@@ -142,3 +144,10 @@ def tag_semantic_types(spark: SparkSession, base_dir: str) -> DataFrame:
 def summarize_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full column profile of the contest dataset."""
     return round_doubles(R.profile_dataset(contest_scores(spark, base_dir), 3, 42))
+
+
+def suggest_charts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column pairs of each dataset, ranked by how much one explains the other."""
+    contests = S.suggest_charts(contest_scores(spark, base_dir)).select(F.lit("contest_scores").alias("dataset"), "*")
+    cars = S.suggest_charts(car_listings(spark, base_dir)).select(F.lit("car_listings").alias("dataset"), "*")
+    return contests.unionAll(cars)
