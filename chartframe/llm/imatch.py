@@ -9,8 +9,8 @@ from chartframe.llm.common import ascii_lower, let, words_of
 
 #: Random parts of the lexicon; each has a hash of its own in the fingerprint.
 PARTS = 64
-#: A text with fewer terms in the lexicon than this uses all its terms.
-FEW = 8
+#: Random parts of all terms, which follow them; texts with few terms of the lexicon are told apart by these.
+ALL_PARTS = 32
 
 
 def term_hashes(text: Column) -> Column:
@@ -31,24 +31,24 @@ def lexicon(docs: DataFrame, text_column: str = "text", least: float = 0.05, mos
 
 
 def fingerprint(text: Column, terms: list[int]) -> Column:
-    """One hash for each part of the lexicon: of the text's sorted terms there, 0 if it has none."""
+    """One hash for each part of the lexicon and of all terms: of the text's sorted terms there, 0 if it has none."""
 
-    def hashed(own: Column) -> Column:
+    def hashed(own: Column, parts: int) -> Column:
         def part(i: Column) -> Column:
-            inside = F.filter(own, lambda t: F.pmod(t, F.lit(PARTS)) == i)
+            inside = F.filter(own, lambda t: F.pmod(t, F.lit(parts)) == i)
             return let(inside, lambda some: F.when(F.size(some) > 0, F.xxhash64(some)).otherwise(F.lit(0).cast("long")))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)
+        return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), part)
 
-    def chosen(every: Column) -> Column:
+    def both(every: Column) -> Column:
         known = F.filter(every, lambda t: t.isin(terms)) if terms else F.slice(every, 1, 0)
-        return let(known, lambda some: F.sort_array(F.when(F.size(some) < FEW, every).otherwise(some)))
+        return F.concat(let(known, lambda some: hashed(some, PARTS)), hashed(every, ALL_PARTS))
 
-    return let(let(term_hashes(text), chosen), hashed)
+    return let(F.sort_array(term_hashes(text)), both)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the lexicon's parts that two fingerprints agree on, of those where either text has terms."""
+    """Share of the parts that two fingerprints agree on, of those where either text has terms."""
     used = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) | (y != 0)), lambda used: used))
     same = F.size(F.filter(F.zip_with(a, b, lambda x, y: (x != 0) & (x == y)), lambda same: same))
     return F.when(used == 0, F.lit(1.0)).otherwise(same / used)

@@ -54,14 +54,12 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     sample: int = 6000,
-    per_text: int = 4096,
 ) -> OrdinalModel:
     """Fit on at most ``sample`` graded texts, those with the smallest hash of their id.
 
     ``grades`` has the id and ``grade``, an integer from 0 (worst); of several
-    grades for one id the lowest counts. Of a text with more than ``per_text``
-    features, those with the smallest hashes are learned from; scoring always
-    uses them all. Without graded texts every text gets the same probabilities.
+    grades for one id the lowest counts. Without graded texts every text gets the
+    same probabilities.
     """
     known = grades.where(F.col(id_column).isNotNull() & F.col("grade").isNotNull())
     known = known.groupBy(id_column).agg(F.min("grade").cast("long").alias("grade"))
@@ -71,7 +69,7 @@ def fit_quality(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [sorted(text_features(t))[:per_text] for t in text_bytes(part.column("text"))]
+                found = [sorted(text_features(t)) for t in text_bytes(part.column("text"))]
                 lists = pa.array([np.array(f, np.uint64).view(np.int64) for f in found], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("grade"), lists], names=["grade", "features"])
 
