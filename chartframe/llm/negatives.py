@@ -22,9 +22,13 @@ from chartframe.llm.common import durable, partitions_for
 #: Vectors that the reference directions are chosen from, and how many there are.
 SAMPLED, REFERENCES = 1000, 16
 #: Most vectors in a window, anchors in a block, and vectors that meet an anchor in one task.
-WINDOW, BLOCK, SLOT = 2048, 512, 1 << 17
+WINDOW, BLOCK, SLOT = 2048, 2048, 1 << 17
 #: Best rows that a task keeps before it hands them on.
 HELD = 1 << 20
+#: Scores of an anchor in one window that are looked at one by one; of more, only the best are.
+FEW = 256
+#: Vectors that are scored first, so that their best scores bound what is looked for in the others.
+FIRST = 128
 #: Angles are widened by this, which is far above their rounding error.
 SLACK = 1e-6
 LOW, HIGH = -(1 << 62), 1 << 62
@@ -69,16 +73,19 @@ def hard_negatives(
     placed = placed.withColumn("asked", F.array().cast("array<long>"))
     windows = durable(_packed(placed, references, WINDOW))
     total = windows.agg(F.sum(F.octet_length("ids") / 8)).first()[0] or 0
-    slots = partitions_for(rows, total, SLOT)
+    slots = _apart(rows, partitions_for(rows, total, SLOT))
+    # Neighbouring windows go to different tasks, the same number to each.
+    nth = F.pmod(F.monotonically_increasing_id(), F.lit(len(slots))).cast("int")
+    dealt = windows.withColumn("slot", F.get(F.lit(slots), nth))
 
     def best(anchors: DataFrame, kept: int, alike: bool) -> DataFrame:
         """For each anchor and positive asked for, the best rows of the same or other labels."""
         blocks = _packed(anchors, references, BLOCK).select(
-            *[F.col(c).alias(f"a_{c}") for c in windows.columns], F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")
+            *[F.col(c).alias(f"a_{c}") for c in windows.columns], F.explode(F.lit(slots)).alias("slot")
         )
-        dealt = windows.withColumn("slot", F.pmod(F.xxhash64("ids", "label"), F.lit(slots)).cast("int"))
         same = F.col("label") == F.col("a_label")
-        pairs = blocks.join(dealt, "slot").where(same if alike else ~same).drop("slot", "label", "a_label")
+        # The work grows with the pairs and not the bytes, so small slots keep tasks of their own.
+        pairs = blocks.repartition(len(slots), "slot").join(dealt.repartition(len(slots), "slot"), "slot").where(same if alike else ~same).drop("slot", "label", "a_label")
         found = pairs.mapInArrow(partial(_score, kept, share, alike), "anchor long, asked long, wanted long, id long, score long")
         order = Window.partitionBy("anchor", "asked").orderBy(F.desc("score"), "id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= kept)
@@ -96,6 +103,13 @@ def hard_negatives(
     )
 
 
+def _apart(rows: DataFrame, tasks: int) -> list[int]:
+    """A key for each of ``tasks`` partitions: rows dealt by them do not meet in one task while others have none."""
+    numbers = rows.sparkSession.range(32 * tasks).select(F.col("id").cast("int").alias("key"))
+    found = numbers.groupBy(F.pmod(F.hash("key"), F.lit(tasks))).agg(F.min("key").alias("key"))
+    return sorted(r.key for r in found.collect())
+
+
 def _references(vectors: DataFrame) -> np.ndarray:
     """Directions of vectors that lie far apart, from a sample of fixed size."""
     sample = [r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLED).select("vector").collect()]
@@ -147,6 +161,11 @@ def _packed(placed: DataFrame, references: np.ndarray, size: int) -> DataFrame:
     )
 
 
+def _stored(norms: np.ndarray) -> type:
+    """The type that holds the components of packed vectors with these norms."""
+    return np.int16 if norms.max(initial=0) < 32000 else np.int64
+
+
 def _pack(references: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = None
     for batch in batches:
@@ -163,7 +182,7 @@ def _pack(references: np.ndarray, size: int, batches: Iterator[pa.RecordBatch])
             norms, angles = _angles(vectors, references) if len(references) else (np.zeros(len(part)), np.zeros((len(part), 1)))
             wide = max(2, *(len(a) for *_, a in part))
             wanted = np.array([[*a, *[-1] * (wide - len(a))] for *_, a in part], np.int64)
-            own = (np.array([i for _, i, _, _ in part]), vectors, norms, angles, wanted)
+            own = (np.array([i for _, i, _, _ in part]), vectors.astype(_stored(norms)), norms, angles, wanted)
             names = ("ids", "vectors", "norms", "angles", "asked")
             yield pa.RecordBatch.from_pydict({"label": [part[0][0]]} | {k: pa.array([x.tobytes()], pa.binary()) for k, x in zip(names, own)})
 
@@ -181,6 +200,10 @@ class Block:
 
     def meet(self, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, angles: np.ndarray) -> None:
         """Take in a window: score it with the anchors whose bounds allow a row that is looked for."""
+        if len(ids) > FIRST and not self.found.size:
+            for some in (slice(FIRST), slice(FIRST, None)):
+                self.meet(ids[some], vectors[some], norms[some], angles[some])
+            return
         apart = np.maximum(angles.min(axis=0) - self.angles, self.angles - angles.max(axis=0)).max(axis=1) - SLACK
         wide = (self.angles + angles.max(axis=0)).min(axis=1) + SLACK
         most, least = np.cos(np.clip(apart, 0, np.pi)), np.cos(np.clip(wide, 0, np.pi))
@@ -190,18 +213,29 @@ class Block:
         some = np.flatnonzero(((self.low <= (top + spare)[:, None]) & (self.high >= (bottom - spare)[:, None])).any(axis=1))
         if not len(some):
             return
-        exact = self.norms.max() * norms.max() < 1 << 52  # sums of whole numbers below 2^53 are exact as floats
-        kind = np.float64 if exact else np.int64
-        scores = _common(self.vectors[some].astype(kind), vectors.astype(kind)).astype(np.int64)
+        # Sums of whole numbers below 2^24 or 2^53 are exact as floats.
+        greatest = self.norms.max() * norms.max()
+        kind = np.float32 if greatest < 1 << 23 else np.float64 if greatest < 1 << 52 else np.int64
+        scores = _common(self.vectors[some].astype(kind), vectors.astype(kind))
+        low, high = self.low[some], self.high[some]
+        near = np.flatnonzero(scores >= low.min(axis=1).astype(kind)[:, None])
         new = [self.found]
-        for nth in range(self.low.shape[1]):
-            fits = (scores >= self.low[some, nth, None]) & (scores <= self.high[some, nth, None])
-            if self.alike:
-                fits &= self.ids[some, None] != ids
-            if len(ids) > self.kept and fits.sum() > 4 * self.kept * len(some):
-                fits &= scores >= np.partition(np.where(fits, scores, LOW), -self.kept, axis=1)[:, -self.kept, None]
-            row, column = np.nonzero(fits)
-            new.append(np.stack([some[row] * self.low.shape[1] + nth, ids[column], scores[row, column]]))
+        if len(near) <= FEW * len(some):
+            row, column = np.divmod(near, len(ids))
+            score = scores.ravel()[near].astype(np.int64)
+            for nth in range(low.shape[1]):
+                fits = np.flatnonzero((score >= low[row, nth]) & (score <= high[row, nth]))
+                new.append(self._rows(some[row[fits]], nth, ids[column[fits]], score[fits]))
+        else:
+            scores = scores.astype(np.int64)
+            for nth in range(low.shape[1]):
+                fits = (scores >= low[:, nth, None]) & (scores <= high[:, nth, None])
+                if self.alike:
+                    fits &= self.ids[some, None] != ids  # before the best are chosen
+                if len(ids) > self.kept and fits.sum() > 4 * self.kept * len(some):
+                    fits &= scores >= np.partition(np.where(fits, scores, LOW), -self.kept, axis=1)[:, -self.kept, None]
+                row, column = np.nonzero(fits)
+                new.append(self._rows(some[row], nth, ids[column], scores[row, column]))
         place, other, score = np.concatenate(new, axis=1)
         order = np.lexsort([other, -score, place])
         place, other, score = place[order], other[order], score[order]
@@ -210,6 +244,11 @@ class Block:
         self.low.ravel()[place[full]] = score[full]
         self.found = np.stack([place, other, score])[:, nth < self.kept]
 
+    def _rows(self, anchors: np.ndarray, nth: int, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Found rows of the anchors' ``nth`` positives, without the anchors themselves."""
+        other = self.ids[anchors] != ids
+        return np.stack([anchors * self.low.shape[1] + nth, ids, scores])[:, other if self.alike else slice(None)]
+
     def rows(self) -> pa.RecordBatch:
         place, other, score = self.found
         own = (np.repeat(self.ids, self.low.shape[1])[place], self.asked.ravel()[place], self.wanted.ravel()[place], other, score)
@@ -219,9 +258,9 @@ class Block:
 
 def unpacked(row: dict[str, bytes], before: str = "") -> tuple[np.ndarray, ...]:
     """Ids, vectors, norms and angles of a window or block."""
-    ids = np.frombuffer(row[before + "ids"], np.int64)
-    vectors = np.frombuffer(row[before + "vectors"], np.int64).reshape(len(ids), -1)
-    return ids, vectors, np.frombuffer(row[before + "norms"]), np.frombuffer(row[before + "angles"]).reshape(len(ids), -1)
+    ids, norms = np.frombuffer(row[before + "ids"], np.int64), np.frombuffer(row[before + "norms"])
+    vectors = np.frombuffer(row[before + "vectors"], _stored(norms)).reshape(len(ids), -1)
+    return ids, vectors, norms, np.frombuffer(row[before + "angles"]).reshape(len(ids), -1)
 
 
 def _score(

@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chartframe.llm import negatives
 from chartframe.llm.negatives import hard_negatives
 
 COLUMNS = ("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
@@ -50,3 +52,27 @@ def test_empty_tables(spark):
     assert hard_negatives(none, F.lit(True)).collect() == []
     alone = spark.createDataFrame([(1, [1.0], 1), (2, [1.0], 2)], none.schema)
     assert hard_negatives(alone, F.lit(True)).collect() == []
+
+
+def test_every_task_scores_windows(spark):
+    keys = negatives._apart(spark.range(1), 16)
+    dealt = spark.createDataFrame([(k,) for k in keys], "key int").repartition(16, "key")
+    assert dealt.select(F.spark_partition_id()).distinct().count() == len(keys) == 16
+
+
+@pytest.mark.parametrize("few", [0, 1 << 20])
+def test_windows_scored_by_either_way(monkeypatch, few):
+    monkeypatch.setattr(negatives, "FEW", few)
+    draw = np.random.default_rng(5)
+    vectors, ids = draw.integers(-90, 90, (900, 8)), np.arange(900)
+    norms, angles = negatives._angles(vectors, np.eye(8))
+    row = {"a_ids": ids[:40], "a_vectors": vectors[:40].astype(np.int16), "a_norms": norms[:40], "a_angles": angles[:40]}
+    asked = np.stack([np.arange(40), np.full(40, 9000)], axis=1)
+    for alike in (True, False):
+        block = negatives.Block({k: v.tobytes() for k, v in (row | {"a_asked": asked}).items()}, 3, (50, 95), alike)
+        block.meet(ids, vectors, norms, angles)
+        want = []
+        for i, scores in enumerate(vectors[:40] @ vectors.T):
+            fits = [(-s, j) for j, s in enumerate(scores) if (j != i if alike else 4500 <= s <= 8550)]
+            want += [(i, j, -s) for s, j in sorted(fits)[:3]]
+        assert list(zip(*block.found.tolist())) == want
