@@ -2,13 +2,15 @@
 
 Each profile is one aggregation over the table whose result row is unpivoted
 into one row per column, so the number of scans does not grow with the number
-of columns. Exact distinct counts use Spark's distinct aggregation (one expanded
-copy of each row per counted column, pre-aggregated before the shuffle);
-``exact=False`` uses fixed-size HyperLogLog sketches instead.
+of columns. Exact cardinalities instead read each column by itself, which keeps
+the memory of a task to the distinct values of one column; ``exact=False`` uses
+fixed-size HyperLogLog sketches in one aggregation.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,28 +94,27 @@ def profile_cardinality(df: DataFrame, exact: bool = True, lg_k: int = 14) -> Da
     """``(column_name, num_unique_values)``: distinct non-missing values per column.
 
     Null is never counted and NaN not in floating columns; strings compare
-    exactly and arrays as whole values. ``exact=False`` returns estimates
+    exactly and arrays as whole values. Exact counts read one column at a time,
+    so that no task holds the values of several. ``exact=False`` returns estimates
     (``num_unique_estimate``, double) from one HyperLogLog sketch per column
     over a 64-bit hash of each value; ``lg_k=14`` gives about 0.8% relative
     standard error. Each sketch is a single binary aggregation buffer of fixed
     size, merged across tasks.
     """
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        v = _distinct_input(quoted(f.name), f.dataType)
-        if exact:
-            aggs.append(F.count_distinct(v).alias(f"d{i}"))
-        else:
-            hashed = F.when(v.isNotNull(), F.xxhash64(v))
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).alias(f"d{i}"))
-    row = df.agg(*aggs)
-    out_name = "num_unique_values" if exact else "num_unique_estimate"
-    out_type = "long" if exact else "double"
+    values = {f.name: _distinct_input(quoted(f.name), f.dataType) for f in df.schema.fields}
+    if exact:
+        counts = [
+            df.agg(F.count_distinct(v).alias("num_unique_values")).select(F.lit(name).alias("column_name"), "num_unique_values")
+            for name, v in values.items()
+        ]
+        return reduce(DataFrame.unionAll, counts)
+    sketches = [F.hll_sketch_agg(F.when(v.isNotNull(), F.xxhash64(v)), lg_k) for v in values.values()]
+    row = df.agg(*[F.hll_sketch_estimate(sketch).alias(f"d{i}") for i, sketch in enumerate(sketches)])
     return _unpivot(
         row,
         [
-            F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast(out_type).alias(out_name))
-            for i, f in enumerate(df.schema.fields)
+            F.struct(F.lit(name).alias("column_name"), F.col(f"d{i}").cast("double").alias("num_unique_estimate"))
+            for i, name in enumerate(values)
         ],
     )
 

@@ -40,6 +40,12 @@ def test_cardinality_exact_and_approx(spark):
     assert approx == {k: float(v) for k, v in exact.items()}
 
 
+def test_exact_cardinality_does_not_copy_rows_for_each_column(spark, capsys):
+    R.profile_cardinality(spark.createDataFrame([(1, "a"), (2, "a")], "n int, t string")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_cardinality_skips_nan(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (float("nan"),), (None,)], "v double")
     assert R.profile_cardinality(df).collect()[0].num_unique_values == 1
