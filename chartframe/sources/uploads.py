@@ -1,6 +1,6 @@
 """Uploaded files held as bytes in a table, read with Spark.
 
-Each file is decoded once inside a Spark task (``mapInPandas`` over the file
+Each file is decoded once inside a Spark task (``mapInArrow`` over the file
 table, one small file per row). The result is a table of parsed files with the
 header and the data rows or JSON records as arrays; everything after that
 (cell tables, load reports, header census, type inference, profiles) is plain
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +25,33 @@ PARSED_SCHEMA = (
 )
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for fid, name, enc, content in zip(pdf["file_id"], pdf["file_name"], pdf["encoding"], pdf["content"]):
-            p = parse_upload(name, enc, content)
-            records = None
-            if p.records is not None:
-                records = [[{"key": k, "value": v} for k, v in rec] for rec in p.records]
-            out.append(
-                {
-                    "file_id": fid,
-                    "file_name": name,
-                    "format": p.format,
-                    "status": p.status,
-                    "header": p.header,
-                    "rows": p.rows,
-                    "records": records,
-                }
-            )
-        yield pd.DataFrame(out, columns=["file_id", "file_name", "format", "status", "header", "rows", "records"])
+_ROWS, _FIELD = pa.list_(pa.list_(pa.string())), pa.struct([("key", pa.string()), ("value", pa.string())])
+_PARSED = pa.schema(
+    [("file_id", pa.int64())]
+    + [(name, pa.string()) for name in ("file_name", "format", "status")]
+    + [("header", pa.list_(pa.string())), ("rows", _ROWS), ("records", pa.list_(pa.list_(_FIELD)))]
+)
+#: Bytes of uploads whose decoded cells a task holds at once; a larger file is held alone.
+HELD_BYTES = 1 << 20
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    out, held = [], 0
+
+    def made() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _PARSED)], schema=_PARSED)
+
+    for batch in batches:
+        for fid, name, enc, content in zip(*(batch.column(k) for k in ("file_id", "file_name", "encoding", "content"))):
+            data = content.as_py() or b""
+            if out and held + len(data) > HELD_BYTES:
+                yield made()
+                out, held = [], 0
+            p = parse_upload(name.as_py(), enc.as_py(), data)
+            out.append((fid.as_py(), name.as_py(), p.format, p.status, p.header, p.rows, p.records))
+            held += len(data)
+    if out:
+        yield made()
 
 
 def parse_uploads(files: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
@@ -56,7 +63,7 @@ def parse_uploads(files: DataFrame, formats: Sequence[str] | None = None) -> Dat
     """
     if formats is not None:
         files = files.filter(F.lower(F.regexp_extract("file_name", r"(?s)\.([^.]*)\z", 1)).isin(*formats))
-    return files.select("file_id", "file_name", "encoding", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return files.select("file_id", "file_name", "encoding", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def null_tokens(c: Column) -> Column:

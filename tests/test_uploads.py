@@ -1,6 +1,7 @@
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from chartframe.sources import uploads as U
@@ -169,3 +170,12 @@ def test_parse_upload_extension_case():
     assert parse_upload("X.CSV", "UTF-8", b"a\n1\n").status == "loaded"
     assert parse_upload("noext", "UTF-8", b"a").status == "unsupported"
     assert parse_upload("x.xls", "UTF-8", b"").status == "unsupported"
+
+
+def test_few_files_are_decoded_at_once(monkeypatch):
+    monkeypatch.setattr(U, "HELD_BYTES", 25)
+    names, contents = [f"{i}.csv" for i in range(7)], [b"a,b\n1,2\n"] * 6 + [b"a\n" + b"1\n" * 50]
+    files = {"file_id": range(7), "file_name": names, "encoding": ["UTF-8"] * 7, "content": contents}
+    parts = list(U._parse_batches(iter([pa.RecordBatch.from_pydict({k: list(v) for k, v in files.items()})])))
+    assert [p.column("file_id").to_pylist() for p in parts] == [[0, 1, 2], [3, 4, 5], [6]]
+    assert parts[2].column("rows").to_pylist() == [[["1"]] * 50]
