@@ -1,8 +1,8 @@
 """Running chart specs against uploaded files, in one job across all uploads.
 
 An uploaded file is held as a long table of text cells. A spec names a key
-column and a measure column of its file; their cells are joined on the row
-number, so each spec sees the (key, measure) pairs of its own file. Measures
+column and a measure column of its file; the cells of a row are brought together
+once, and each spec takes its (key, measure) pairs from the rows of its own file. Measures
 are read as numbers when the column's inferred type is long or double. All
 specs of all files are grouped together on (spec, key); ordering and limits run
 per spec over its groups, which are bounded by the rows of one file.
@@ -10,7 +10,7 @@ per spec over its groups, which are bounded by the rows of one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartframe.functions.values import finite_or_null
@@ -19,14 +19,20 @@ from chartframe.operators.order import within_limit
 RESULT_COLUMNS = ("file_id", "spec_key", "position", "x", "value", "value_text", "error")
 
 
-def _column_cells(cells: DataFrame, specs: DataFrame, column: str, alias: str) -> DataFrame:
-    """Cells of the column a spec names in ``column`` (the first column of that name in its file)."""
-    first = cells.groupBy("file_id", "column_name").agg(F.min("ordinal").alias("ordinal"))
-    picked = cells.join(first, ["file_id", "column_name", "ordinal"])
-    wanted = specs.select("file_id", "spec_key", F.col(column).alias("column_name"))
-    wanted = wanted.filter(F.col("column_name").isNotNull())
-    return wanted.join(picked, ["file_id", "column_name"]).select(
-        "spec_key", "row_no", F.col("value").alias(alias)
+def _points(cells: DataFrame, specs: DataFrame) -> DataFrame:
+    """Each spec with the key, measure and sort value (``_x, _y, _s``) of every row of its file.
+
+    Of several columns with one name, the first counts. Cells are dealt by file
+    once; their rows meet the file's specs where they are.
+    """
+    row = F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "value")))
+    rows = cells.repartition("file_id").groupBy("file_id", "row_no").agg(row.alias("_row"))
+
+    def value(named: str) -> Column:
+        return F.get(F.filter("_row", lambda cell: cell["column_name"] == F.col(named)), 0)["value"]
+
+    return rows.join(specs, "file_id").select(
+        *specs.columns, "row_no", value("x").alias("_x"), value("y").alias("_y"), value("_by").alias("_s")
     )
 
 
@@ -72,11 +78,7 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     )
     good = s.filter(F.col("error").isNull()).drop("error")
 
-    xs = _column_cells(cells, good, "x", "_x")
-    ys = _column_cells(cells, good, "y", "_y")
-    pairs = xs.join(ys, ["spec_key", "row_no"], "left").filter(F.col("_x").isNotNull())
-    pairs = pairs.join(_column_cells(cells, good, "_by", "_s"), ["spec_key", "row_no"], "left")
-    pairs = pairs.join(good, "spec_key")
+    pairs = _points(cells, good).filter(F.col("_x").isNotNull())
     needs_y = F.col("y").isNotNull()
     pairs = pairs.filter(~needs_y | F.col("_y").isNotNull())
     y_num = F.when(F.col("_y_numeric"), F.col("_y").try_cast("double"))
@@ -110,7 +112,7 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
     )
     points = grouped.select("spec_key", "_x", value.alias("_value"), text.alias("_value_text")).unionByName(
         pairs.filter(~grouped_specs).select(
-            "spec_key", "_x", y_num.alias("_value"), F.col("_y").alias("_value_text"), "_s"
+            "spec_key", "_x", y_num.alias("_value"), F.col("_y").alias("_value_text"), "_s", "row_no"
         ),
         allowMissingColumns=True,
     )
@@ -136,6 +138,7 @@ def run_specs_on_cells(cells: DataFrame, specs: DataFrame, types: DataFrame) ->
         F.when(desc, sort_txt).desc_nulls_last(),
         key_num.asc_nulls_last(),
         F.col("_x").asc_nulls_last(),
+        "row_no",  # equal keys stay in the order of the file
     )
     ranked = points.select(
         "*",

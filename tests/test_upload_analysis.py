@@ -55,3 +55,15 @@ def test_json_keys_are_columns_wherever_they_stand(spark, scratch):
     U.write_tables(parsed, path := os.path.join(scratch, "tables"))
     written = [tuple(r) for r in spark.read.parquet(path).where("file_id > 1").select("file_id", "row_no", "column_name").collect()]
     assert sorted(written, key=str) == [(2, None, "a"), (2, None, "b"), (3, None, None)]
+
+
+def test_equal_keys_stay_in_the_order_of_the_file(spark):
+    rows = "".join(f"k,{n * 37 % 101}\n" for n in range(100))  # made-up values in no order
+    files = spark.createDataFrame([(1, "a.csv", "UTF-8", f"k,v\n{rows}".encode())], "file_id long, file_name string, encoding string, content binary")
+    cells, _, types = _upload_tables(U.parse_uploads(files))
+    specs = spark.createDataFrame(
+        [(1, 1, "k", "v", None, None, None, None)],
+        "file_id bigint, spec_key bigint, x string, y string, agg string, sort_by string, sort_order string, limit bigint",
+    )
+    drawn = run_specs_on_cells(cells.repartition(7, "value"), specs, types).orderBy("position").collect()
+    assert [r.value for r in drawn] == [n * 37 % 101 for n in range(100)]
