@@ -19,15 +19,18 @@ SENT_IDS = 2_000_000
 SYMBOLS = "#*$%&|<>"
 
 
-def ngram_buckets(words: Column) -> Column:
-    """A bucket for every word and for every pair of neighbouring words."""
+def neighbours(words: Column) -> Column:
+    """A row for every word: the ``word`` and the one ``after`` it, null after the last."""
+    return F.inline(F.arrays_zip(words, F.slice(words, 2, F.size(words)))).alias("word", "after")
 
-    def bucket(*gram: Column) -> Column:
+
+def ngram_buckets() -> tuple[Column, Column]:
+    """The buckets of a row of ``neighbours``: its word's, and the pair's where there is one."""
+
+    def bucket(*gram: str) -> Column:
         return F.pmod(F.xxhash64(*gram), F.lit(BUCKETS)).cast("int")
 
-    after = F.slice(words, 2, F.size(words))
-    pairs = F.zip_with(after, words, lambda b, a: F.when(b.isNotNull(), bucket(a, b)))
-    return F.concat(F.transform(words, lambda w: bucket(w)), F.slice(pairs, 1, F.size(after)))
+    return bucket("word"), F.when(F.col("after").isNotNull(), bucket("word", "after"))
 
 
 def likeness_weights(
@@ -42,8 +45,9 @@ def likeness_weights(
     ids = durable(trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct().withColumn("good", F.lit(1)))
     if ids.count() <= SENT_IDS:
         ids = F.broadcast(ids)
-    grams = docs.select(id_column, let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets")).join(ids, id_column, "left")
-    found = grams.select("good", F.explode("buckets").alias("bucket"))
+    words = docs.select(id_column, words_of(F.col(f"`{text_column}`")).alias("_words")).join(ids, id_column, "left")
+    found = words.select("good", neighbours(F.col("_words"))).select("good", F.explode(F.array(*ngram_buckets())).alias("bucket"))
+    found = found.where("bucket is not null")
     counts = durable(found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("good").alias("good")))
     n, good = (x or 0 for x in counts.agg(F.sum("n"), F.sum("good")).first())
     scaled = F.col("n") * (good / max(n, 1))
@@ -97,13 +101,19 @@ def with_likeness(
     """
     own = [F.col(f"`{f.name}`") for f in docs.schema if f.name != "likeness" and isinstance(f.dataType, AtomicType)]
     keyed = docs.drop("likeness").withColumns({"_key": F.xxhash64(*own), "_more": F.xxhash64(F.lit(1), *own)})
-    grams = docs.select(
+    words = docs.select(
         F.xxhash64(*own).alias("_key"),
         F.xxhash64(F.lit(1), *own).alias("_more"),
-        let(words_of(F.col(f"`{text_column}`")), ngram_buckets).alias("buckets"),
-    ).select("_key", "_more", F.explode("buckets").alias("bucket"))  # the keys are hashed once per text
-    whole = F.round(F.coalesce("weight", F.lit(0.0)) * 10_000)  # whole numbers have one sum in any order
-    means = grams.join(F.broadcast(weights), "bucket", "left").groupBy("_key", "_more").agg((F.avg(whole) / 10_000).alias("likeness"))
+        words_of(F.col(f"`{text_column}`")).alias("_words"),
+    )  # the keys are hashed once per text
+    grams = words.select("_key", "_more", neighbours(F.col("_words")))
+    total = F.lit(0.0)
+    for name, bucket in zip(("_one", "_two"), ngram_buckets()):
+        held = F.broadcast(weights.select(F.col("bucket").alias(f"{name}_bucket"), F.col("weight").alias(name)))
+        grams = grams.join(held, bucket == F.col(f"{name}_bucket"), "left")
+        total += F.round(F.coalesce(name, F.lit(0.0)) * 10_000)  # whole numbers have one sum in any order
+    mean = F.sum(total) / (F.count(F.lit(1)) + F.count("after"))
+    means = grams.groupBy("_key", "_more").agg((mean / 10_000).alias("likeness"))
     made = figures(keyed).join(means, ["_key", "_more"], "left").drop("_key", "_more")
     return made.withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
 
@@ -126,6 +136,7 @@ def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text",
     def figures(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).alias("n_repeat_words"),
         )
 
@@ -133,14 +144,14 @@ def apply_rules(docs: DataFrame, weights: DataFrame, text_column: str = "text",
         n = own["n_words"]
         failed = (n < 50) | (100 * own["n_repeat_words"] > 50 * n)
         return F.struct(
-            *[own[k].alias(k) for k in ("n_words", "n_repeat_words")],
+            *[own[k].alias(k) for k in ("n_words", "word_chars", "n_repeat_words")],
             failed.alias("base_failed"),
         )
 
     columns = {
         "n_words": F.col("_rules.n_words"),
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.col("_rules.word_chars"),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long"),
         "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
         "n_repeat_words": F.col("_rules.n_repeat_words"),
         "base_failed": F.col("_rules.base_failed"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from chartframe.llm import attention, imatch, licences, pieces, quality, rules, scoring
+from chartframe.llm.common import words_of
 from chartframe.llm.queries import piece_model
 from tests.llm.conftest import prose
 
@@ -76,6 +77,14 @@ def test_likeness_tells_trusted_words_from_others(spark):
     assert {w.weight for w in rules.likeness_weights(docs, docs.where("false")).collect()} == {0.0}
 
 
+def test_neighbouring_words_are_hashed_as_rows(spark):
+    docs = spark.createDataFrame([("a b  a",), ("c",), ("",), (None,)], "text string")
+    rows = docs.select(rules.neighbours(words_of(F.col("text"))))
+    assert [tuple(r) for r in rows.collect()] == [("a", "b"), ("b", "a"), ("a", None), ("c", None)]
+    one, two = zip(*rows.select(*rules.ngram_buckets()).collect())
+    assert one[0] == one[2] and two[0] != two[1] and two[2:] == (None, None)
+
+
 def test_every_trusted_text_counts(spark):
     late = F.xxhash64("doc_id") > int(0.8 * 2**63)  # a tenth, with the largest hashes
     docs = spark.range(60_000).toDF("doc_id").withColumn("text", F.when(late, "late").otherwise("early"))
