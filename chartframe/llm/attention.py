@@ -8,6 +8,8 @@ neighbouring numbers split the choice among all of them in two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 WIDTH = 32
@@ -16,6 +18,9 @@ CONTEXT = 16  # positions that a window repeats from the one before it
 BLOCK = 256  # windows that are computed at once
 CLASSES = 128  # a class has at most one part in this many of all texts' subwords, or is a single one
 MOST_IN_CLASS = 512
+GROUP = 32  # windows whose attention fits into a core's cache
+ROWS = 512  # positions whose scores of all classes do
+HEADS = ("query", "key", "value", "own")
 HIDDEN = np.where(np.tri(WINDOW, dtype=bool), np.float32(0), np.float32(-1e9))
 APART = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
 
@@ -38,7 +43,7 @@ def first_weights(counts: np.ndarray, border: int = 0) -> Weights:
     """Weights before training: small fixed random numbers, and the subwords' shares."""
     draw, starts = np.random.default_rng(7), class_starts(counts, border)
     shapes = {"piece": (len(counts), WIDTH), "out": (len(counts), WIDTH), "kind": (len(starts) - 1, WIDTH)}
-    shapes |= dict.fromkeys(("query", "key", "value", "own"), (WIDTH, WIDTH))
+    shapes |= dict.fromkeys(HEADS, (WIDTH, WIDTH))
     made = {k: draw.normal(0, 0.1 if k in ("out", "kind") else 0.3, shape).astype(np.float32) for k, shape in shapes.items()}
     made["out_bias"] = np.log(counts + 1.0).astype(np.float32)
     made["kind_bias"] = np.log(np.add.reduceat(counts + 1.0, starts[:-1]) / (counts + 1.0).sum()).astype(np.float32)
@@ -60,50 +65,91 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[owner] + nth * step, np.minimum(WINDOW, sizes[owner] - nth * step), np.where(nth, CONTEXT, 0)
 
 
-def _blocks(pieces: np.ndarray, sizes: np.ndarray, start: int):
+def _blocks(pieces: np.ndarray, sizes: np.ndarray, start: int, most: int = BLOCK):
     """For some windows at a time: the subword before each position, which positions count, and where these are."""
     before = np.concatenate([[start], pieces[:-1]])
     before[np.cumsum(sizes) - sizes] = start
     first, length, scored = windows(sizes)
     order = np.argsort(length, kind="stable")  # short windows together need few steps
-    for i in range(0, len(first), BLOCK):
-        own = order[i : i + BLOCK]
+    for i in range(0, len(first), most):
+        own = order[i : i + most]
         steps = np.arange(length[own].max())
         at = np.minimum(first[own, None] + steps, len(pieces) - 1)
         counted = (steps >= scored[own, None]) & (steps < length[own, None])
         yield before[at], counted, at[counted]
 
 
-def attend(weights: Weights, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Vectors, queries, keys, values, attention and hidden state; a position sees itself and those before it."""
+def _groups(counted: np.ndarray):
+    """(windows, first position that counts): those that begin a text, and the others, some at a time."""
+    begins = counted[:, 0]
+    for low, rows in ((0, np.flatnonzero(begins)), (CONTEXT, np.flatnonzero(~begins))):
+        for i in range(0, len(rows), GROUP):
+            yield rows[i : i + GROUP], low
+
+
+def _heads(weights: Weights) -> np.ndarray:
+    return np.concatenate([weights[k] for k in HEADS], axis=1)
+
+
+def attend(weights: Weights, heads: np.ndarray, seen: np.ndarray, low: int) -> tuple[np.ndarray, ...]:
+    """Vectors, what the heads make of them, attention, what it brings and the hidden state.
+
+    The last three are for positions from ``low`` on; each sees itself and those before it.
+    """
     n = seen.shape[1]
-    piece = weights["piece"][seen]
-    query, key, value = (piece @ weights[k] for k in ("query", "key", "value"))
-    share = query @ key.transpose(0, 2, 1)
-    share += weights["near"][APART[:n, :n]] + HIDDEN[:n, :n]
-    share -= share.max(axis=2, keepdims=True)
-    np.exp(share, out=share)
-    share /= share @ np.ones((n, 1), np.float32)
-    return piece, query, key, value, share, np.tanh(share @ value + piece @ weights["own"])
-
-
-def _guess(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the chosen column in each row, and the probabilities of all."""
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(chosen)), chosen]
-    np.exp(scores, out=scores)
-    total = scores @ np.ones((scores.shape[1], 1), np.float32)
-    scores /= total
-    return own - np.log(total[:, 0]), scores
-
-
-def _by_class(starts: np.ndarray, kinds: np.ndarray):
-    """(rows, first subword, end) for every class of several subwords that some row has."""
-    order = np.argsort(kinds, kind="stable")
-    ends = np.cumsum(np.bincount(kinds, minlength=len(starts) - 1))
-    for kind in np.unique(kinds):
-        if starts[kind + 1] - starts[kind] > 1:
-            yield order[ends[kind - 1] if kind else 0 : ends[kind]], starts[kind], starts[kind + 1]
+    piece = weights["piece"].take(seen.ravel(), axis=0)
+    made = (piece @ heads).reshape(*seen.shape, -1)
+    query, key, value, own = (made[:, :, i : i + WIDTH] for i in range(0, len(HEADS) * WIDTH, WIDTH))
+    share = query[:, low:] @ key.transpose(0, 2, 1)
+    share += (weights["near"][APART[:n, :n]] + HIDDEN[:n, :n])[low:]
+    share, total = _powers(share)
+    share /= total[:, :, None]
+    brought = share @ value
+    return piece, made, share, brought, np.tanh(brought + own[:, low:])
+
+
+def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """e to the power of each score, and the sum of each row; rows are shifted first, in place, if a sum needs that."""
+    ones = np.ones(scores.shape[-1], np.float32)
+    with np.errstate(over="ignore"):
+        odds = np.exp(scores)
+        total = odds @ ones
+    if not (total.min() > 1e-30 and total.max() < 1e30):
+        scores -= scores.max(axis=-1, keepdims=True)
+        odds = np.exp(scores)
+        total = odds @ ones
+    return odds, total
+
+
+def _guess(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of the chosen column in each row, the odds of all columns, and each row's sum of them."""
+    odds, total = _powers(scores)
+    return scores[np.arange(len(chosen)), chosen] - np.log(total), odds, total
+
+
+def _slopes(scores: np.ndarray, chosen: np.ndarray, scale: np.float32) -> np.ndarray:
+    """How the mean loss changes with each score."""
+    odds, total = _powers(scores)
+    odds *= (scale / total)[:, None]
+    odds[np.arange(len(chosen)), chosen] -= scale
+    return odds
+
+
+def _with_one(rows: np.ndarray) -> np.ndarray:
+    """The rows with a last column of ones, which a bias is multiplied by."""
+    return np.concatenate([rows, np.ones((len(rows), 1), np.float32)], axis=1)
+
+
+def _with_bias(weights: Weights, name: str) -> np.ndarray:
+    return np.concatenate([weights[name], weights[name + "_bias"][:, None]], axis=1)
+
+
+def _by_class(starts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, int, int]]]:
+    """The rows in the order of their classes, and (rows in that order, first subword, end) of each with several subwords."""
+    order = np.argsort(kinds.astype(np.uint16), kind="stable")
+    ends = np.cumsum(np.bincount(kinds, minlength=len(starts) - 1)).tolist()
+    parts = zip([0, *ends], ends, starts.tolist(), starts[1:].tolist())
+    return order, [(slice(a, b), low, high) for a, b, low, high in parts if b > a and high - low > 1]
 
 
 def log_probability(
@@ -115,15 +161,23 @@ def log_probability(
     """
     out, below = np.empty(len(pieces)), np.empty(len(pieces))
     lower = (starts[:-1] < border).astype(np.float32)
-    for seen, counted, place in _blocks(pieces, sizes, start):
-        state, wanted = attend(weights, seen)[-1][counted], pieces[place]
-        kinds = np.searchsorted(starts, wanted, side="right") - 1
-        found, shares = _guess(state @ weights["kind"].T + weights["kind_bias"], kinds)
-        below[place] = np.log(np.maximum(shares @ lower, np.float32(1e-30)))
-        for rows, low, high in _by_class(starts, kinds):
-            scores = state[rows] @ weights["out"][low:high].T + weights["out_bias"][low:high]
-            found[rows] += _guess(scores, wanted[rows] - low)[0]
-        out[place] = found
+    heads, kind, last = _heads(weights), _with_bias(weights, "kind").T, _with_bias(weights, "out")
+    kind_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    for seen, counted, place in _blocks(pieces, sizes, start, 4 * BLOCK):
+        hidden = np.empty((*seen.shape, WIDTH), np.float32)
+        for rows, low in _groups(counted):
+            hidden[rows, low:] = attend(weights, heads, seen[rows], low)[-1]
+        state, wanted = _with_one(hidden.reshape(-1, WIDTH).take(np.flatnonzero(counted), axis=0)), pieces[place]
+        kinds, found = kind_of[wanted], np.empty(len(place), np.float32)
+        for i in range(0, len(place), ROWS):
+            part = slice(i, i + ROWS)
+            found[part], odds, total = _guess(state[part] @ kind, kinds[part])
+            below[place[part]] = np.log(np.maximum(odds @ lower / total, np.float32(1e-30)))
+        order, classes = _by_class(starts, kinds)
+        state, wanted, found = state.take(order, axis=0), wanted[order], found[order]
+        for rows, low, high in classes:
+            found[rows] += _guess(state[rows] @ last[low:high].T, wanted[rows] - low)[0]
+        out[place[order]] = found
     return out / np.log(10), below / np.log(10)
 
 
@@ -152,39 +206,67 @@ def train(
     def move(name: str, slope: np.ndarray, at: slice | np.ndarray = slice(None)) -> None:
         if name not in state:
             state[name] = np.full_like(weights[name], 1e-8)
-        state[name][at] += slope**2
-        weights[name][at] -= rate * slope / np.sqrt(state[name][at])
+        squares = state[name][at] + slope * slope
+        state[name][at] = squares
+        weights[name][at] -= rate * slope / np.sqrt(squares)
 
+    kind_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     for seen, counted, place in _blocks(pieces, sizes, start):
-        piece, query, key, value, share, hidden = attend(weights, seen)
-        own, wanted = hidden[counted], pieces[place]
-        kinds = np.searchsorted(starts, wanted, side="right") - 1
-        _, guess = _guess(own @ weights["kind"].T + weights["kind_bias"], kinds)
-        guess[np.arange(len(kinds)), kinds] -= 1
-        guess /= len(kinds)
-        down = guess @ weights["kind"]
-        move("kind", guess.T @ own)
-        move("kind_bias", guess.sum(axis=0))
-        for rows, low, high in _by_class(starts, kinds):
-            part = own[rows]
-            _, guess = _guess(part @ weights["out"][low:high].T + weights["out_bias"][low:high], wanted[rows] - low)
-            guess[np.arange(len(rows)), wanted[rows] - low] -= 1
-            guess /= len(kinds)
-            down[rows] += guess @ weights["out"][low:high]
-            move("out", guess.T @ part, slice(low, high))
-            move("out_bias", guess.sum(axis=0), slice(low, high))
-        back = np.zeros_like(hidden)
-        back[counted] = down * (1 - own**2)
-        pull = back @ value.transpose(0, 2, 1)
-        pull -= (share * pull) @ np.ones((pull.shape[2], 1), np.float32)
+        heads, hidden = _heads(weights), np.zeros((*seen.shape, WIDTH), np.float32)
+        groups = [(rows, low, attend(weights, heads, seen[rows], low)) for rows, low in _groups(counted)]
+        for rows, low, made in groups:
+            hidden[rows, low:] = made[-1]
+        kinds = kind_of[pieces[place]]
+        order, classes = _by_class(starts, kinds)
+        at = np.flatnonzero(counted)[order]
+        own, wanted, kinds = _with_one(hidden.reshape(-1, WIDTH).take(at, axis=0)), pieces[place[order]], kinds[order]
+        down, scale = np.empty((len(at), WIDTH), np.float32), np.float32(1 / len(at))
+        kind, slope = _with_bias(weights, "kind"), 0
+        for i in range(0, len(at), ROWS):
+            part = slice(i, i + ROWS)
+            guess = _slopes(own[part] @ kind.T, kinds[part], scale)
+            down[part] = guess @ weights["kind"]
+            slope = slope + guess.T @ own[part]
+        move("kind", slope[:, :-1])
+        move("kind_bias", slope[:, -1])
+        for rows, low, high in classes:
+            last = weights["out"][low:high]
+            guess = _slopes(own[rows, :-1] @ last.T + weights["out_bias"][low:high], wanted[rows] - low, scale)
+            down[rows] += guess @ last
+            slope = guess.T @ own[rows]
+            move("out", slope[:, :-1], slice(low, high))
+            move("out_bias", slope[:, -1], slice(low, high))
+        down *= 1 - own[:, :-1] ** 2
+        from_row = np.full(counted.size, len(at))  # the row of zeros for positions that do not count
+        from_row[at] = np.arange(len(at))
+        back = np.concatenate([down, np.zeros((1, WIDTH), np.float32)]).take(from_row, axis=0).reshape(hidden.shape)
+        _move_attention(weights, heads, seen, back, groups, move)
+
+
+def _move_attention(weights: Weights, heads: np.ndarray, seen: np.ndarray, back: np.ndarray, groups: list, move: Callable) -> None:
+    """The step of all weights below the hidden state, from how the loss changes with what goes into it."""
+    n, turned, near, into, ids = seen.shape[1], 0, np.zeros(WINDOW), [], []
+    for rows, low, (piece, made, share, brought, _) in groups:
+        query, key, value = (made[:, :, i : i + WIDTH] for i in range(0, 3 * WIDTH, WIDTH))
+        own = back[rows, low:]
+        pull = own @ value.transpose(0, 2, 1)
+        pull -= np.einsum("wik,wik->wi", own, brought)[:, :, None]
         pull *= share
-        slopes = {"query": pull @ key, "key": pull.transpose(0, 2, 1) @ query, "value": share.transpose(0, 2, 1) @ back, "own": back}
-        vectors = piece.reshape(-1, WIDTH)
-        into = sum(slope @ weights[k].T for k, slope in slopes.items()).reshape(-1, WIDTH)
-        for name, slope in slopes.items():
-            move(name, vectors.T @ slope.reshape(-1, WIDTH))
-        n = pull.shape[1]
-        move("near", np.bincount(APART[:n, :n].ravel(), pull.sum(axis=0).ravel(), WINDOW).astype(np.float32))
-        order = np.argsort(seen, axis=None, kind="stable")
-        ids, first = np.unique(seen.ravel()[order], return_index=True)
-        move("piece", np.add.reduceat(into[order], first), ids)
+        slopes = np.empty_like(made)
+        slopes[:, :low] = 0
+        slopes[:, low:, :WIDTH] = pull @ key
+        slopes[:, :, WIDTH : 2 * WIDTH] = pull.transpose(0, 2, 1) @ query[:, low:]
+        slopes[:, :, 2 * WIDTH : 3 * WIDTH] = share.transpose(0, 2, 1) @ own
+        slopes[:, low:, 3 * WIDTH :] = own
+        slopes = slopes.reshape(len(piece), -1)
+        turned = turned + slopes.T @ piece
+        near += np.bincount(APART[low:n, :n].ravel(), pull.sum(axis=0).ravel(), WINDOW)
+        into.append(slopes @ heads.T)
+        ids.append(seen[rows].ravel())
+    for name, slope in zip(HEADS, np.split(turned.T, len(HEADS), axis=1)):
+        move(name, slope)
+    move("near", near.astype(np.float32))
+    ids = np.concatenate(ids)
+    order = np.argsort(ids, kind="stable")
+    ids, first = np.unique(ids[order], return_index=True)
+    move("piece", np.add.reduceat(np.concatenate(into).take(order, axis=0), first), ids)

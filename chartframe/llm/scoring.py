@@ -28,6 +28,8 @@ from chartframe.llm.common import durable, slices, text_bytes
 HELD_WORDS = 1 << 19
 #: Words that a task remembers or counts before it starts afresh.
 REMEMBERED = 400_000
+#: Words that are spelled as one text; the library takes three times as long for each word of a very long one.
+LINE = 32
 #: Share of a word's probability that comes from its count.
 COUNTED = 0.2
 #: The training texts are dealt into this many parts; the first teaches weights from which all others go on.
@@ -152,7 +154,8 @@ class Speller:
     def spell(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one word after the other, and where each word's ids begin; the end has an id of its own."""
         texts = [w.decode("utf-8", "replace").replace("▁", "_") or "_" for w in words]
-        ids = np.array(self.library.encode(" ".join(texts)), np.int64)
+        lines = (" ".join(texts[i : i + LINE]) for i in range(0, len(texts), LINE))
+        ids = np.array([i for line in lines for i in self.library.encode(line)], np.int64)
         first = np.flatnonzero(self.leads[ids]) if len(ids) else np.zeros(0, np.int64)
         ends = np.array([not w for w in words], bool)
         ids[first[ends]] = self.end

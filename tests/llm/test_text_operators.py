@@ -209,6 +209,38 @@ def test_attention_equals_plain_loops():
         assert math.isclose(got[i], math.log10(share), abs_tol=1e-4)
 
 
+def test_scores_beyond_the_range_of_powers():
+    counts, end = np.arange(90, 30, -1), 59
+    starts, weights = attention.class_starts(counts), attention.first_weights(counts)
+    text = np.random.default_rng(3).integers(0, 60, 150)
+    weights["kind_bias"] += 500  # the same for all, so no probability changes
+    weights["out_bias"] -= 500
+    weights["near"] += 500
+    got = attention.log_probability(weights, starts, text, np.array([150]), end)[0]
+    for name, more in (("kind_bias", 500), ("out_bias", -500), ("near", 500)):
+        weights[name] -= more
+    assert np.allclose(got, attention.log_probability(weights, starts, text, np.array([150]), end)[0], atol=1e-3)
+
+
+def test_many_words_are_spelled_in_short_texts():
+    class Library:
+        def __init__(self, library):
+            self.library, self.longest = library, 0
+
+        def encode(self, text):
+            self.longest = max(self.longest, len(text))
+            return self.library.encode(text)
+
+    words = [f"word{i}x".encode() for i in range(5000)]
+    words[7::50] = [b""] * len(words[7::50])
+    speller = scoring.Speller(piece_model())
+    each = [speller.spell([w])[0].tolist() for w in words]
+    speller.library = Library(speller.library)
+    ids, first = speller.spell(words)
+    assert [part.tolist() for part in np.split(ids, first[1:])] == each
+    assert speller.library.longest < 1000  # the time for a word grows with the text around it
+
+
 def test_no_texts_no_scores(no_docs):
     assert scoring.score_texts(no_docs, piece_model(), F.lit(False)).count() == 0
 
