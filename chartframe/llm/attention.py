@@ -87,25 +87,30 @@ def _groups(counted: np.ndarray):
             yield rows[i : i + GROUP], low
 
 
-def _heads(weights: Weights) -> np.ndarray:
-    return np.concatenate([weights[k] for k in HEADS], axis=1)
+def _joined(weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """What makes a vector's question to the others, and the hidden state from what attention brings and the vector."""
+    return weights["query"] @ weights["key"].T, np.concatenate([weights["value"], weights["own"]])
 
 
-def attend(weights: Weights, heads: np.ndarray, seen: np.ndarray, low: int) -> tuple[np.ndarray, ...]:
-    """Vectors, what the heads make of them, attention, what it brings and the hidden state.
+def attend(weights: Weights, joined: tuple[np.ndarray, np.ndarray], seen: np.ndarray, low: int) -> tuple[np.ndarray, ...]:
+    """Vectors, these turned, their questions, the odds of attention, their sums, what goes into the hidden state, and it.
 
-    The last three are for positions from ``low`` on; each sees itself and those before it.
+    All but the first two are for positions from ``low`` on; each sees itself and those before it.
     """
-    n = seen.shape[1]
-    piece = weights["piece"].take(seen.ravel(), axis=0)
-    made = (piece @ heads).reshape(*seen.shape, -1)
-    query, key, value, own = (made[:, :, i : i + WIDTH] for i in range(0, len(HEADS) * WIDTH, WIDTH))
-    share = query[:, low:] @ key.transpose(0, 2, 1)
-    share += (weights["near"][APART[:n, :n]] + HIDDEN[:n, :n])[low:]
-    share, total = _powers(share)
-    share /= total[:, :, None]
-    brought = share @ value
-    return piece, made, share, brought, np.tanh(brought + own[:, low:])
+    n, (asking, into) = seen.shape[1], joined
+    piece = weights["piece"].take(seen, axis=0)
+    across = np.ascontiguousarray(piece.transpose(0, 2, 1))  # small products are twice as fast with it
+    both = np.empty((len(seen), n - low, 2 * WIDTH), np.float32)
+    both[:, :, WIDTH:] = piece[:, low:]
+    flat, brought = both.reshape(-1, 2 * WIDTH), both[:, :, :WIDTH]
+    asked = (flat[:, WIDTH:] @ asking).reshape(brought.shape)
+    odds = asked @ across
+    odds += (weights["near"][APART[:n, :n]] + HIDDEN[:n, :n])[low:]
+    odds, total = _powers(odds)
+    np.matmul(odds, piece, out=brought)
+    brought /= total[:, :, None]
+    state = flat @ into
+    return piece, across, asked, odds, total, both, np.tanh(state, out=state).reshape(brought.shape)
 
 
 def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +119,7 @@ def _powers(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         odds = np.exp(scores)
         total = odds @ ones
-    if not (total.min() > 1e-30 and total.max() < 1e30):
+    if not (total.min() > 1e-15 and total.max() < 1e15):
         scores -= scores.max(axis=-1, keepdims=True)
         odds = np.exp(scores)
         total = odds @ ones
@@ -161,12 +166,12 @@ def log_probability(
     """
     out, below = np.empty(len(pieces)), np.empty(len(pieces))
     lower = (starts[:-1] < border).astype(np.float32)
-    heads, kind, last = _heads(weights), _with_bias(weights, "kind").T, _with_bias(weights, "out")
+    joined, kind, last = _joined(weights), _with_bias(weights, "kind").T, _with_bias(weights, "out")
     kind_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     for seen, counted, place in _blocks(pieces, sizes, start, 4 * BLOCK):
         hidden = np.empty((*seen.shape, WIDTH), np.float32)
         for rows, low in _groups(counted):
-            hidden[rows, low:] = attend(weights, heads, seen[rows], low)[-1]
+            hidden[rows, low:] = attend(weights, joined, seen[rows], low)[-1]
         state, wanted = _with_one(hidden.reshape(-1, WIDTH).take(np.flatnonzero(counted), axis=0)), pieces[place]
         kinds, found = kind_of[wanted], np.empty(len(place), np.float32)
         for i in range(0, len(place), ROWS):
@@ -212,8 +217,8 @@ def train(
 
     kind_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     for seen, counted, place in _blocks(pieces, sizes, start):
-        heads, hidden = _heads(weights), np.zeros((*seen.shape, WIDTH), np.float32)
-        groups = [(rows, low, attend(weights, heads, seen[rows], low)) for rows, low in _groups(counted)]
+        joined, hidden = _joined(weights), np.zeros((*seen.shape, WIDTH), np.float32)
+        groups = [(rows, low, attend(weights, joined, seen[rows], low)) for rows, low in _groups(counted)]
         for rows, low, made in groups:
             hidden[rows, low:] = made[-1]
         kinds = kind_of[pieces[place]]
@@ -240,33 +245,34 @@ def train(
         from_row = np.full(counted.size, len(at))  # the row of zeros for positions that do not count
         from_row[at] = np.arange(len(at))
         back = np.concatenate([down, np.zeros((1, WIDTH), np.float32)]).take(from_row, axis=0).reshape(hidden.shape)
-        _move_attention(weights, heads, seen, back, groups, move)
+        _move_attention(weights, joined, seen, back, groups, move)
 
 
-def _move_attention(weights: Weights, heads: np.ndarray, seen: np.ndarray, back: np.ndarray, groups: list, move: Callable) -> None:
+def _move_attention(weights: Weights, joined: tuple, seen: np.ndarray, back: np.ndarray, groups: list, move: Callable) -> None:
     """The step of all weights below the hidden state, from how the loss changes with what goes into it."""
-    n, turned, near, into, ids = seen.shape[1], 0, np.zeros(WINDOW), [], []
-    for rows, low, (piece, made, share, brought, _) in groups:
-        query, key, value = (made[:, :, i : i + WIDTH] for i in range(0, 3 * WIDTH, WIDTH))
-        own = back[rows, low:]
-        pull = own @ value.transpose(0, 2, 1)
-        pull -= np.einsum("wik,wik->wi", own, brought)[:, :, None]
-        pull *= share
-        slopes = np.empty_like(made)
-        slopes[:, :low] = 0
-        slopes[:, low:, :WIDTH] = pull @ key
-        slopes[:, :, WIDTH : 2 * WIDTH] = pull.transpose(0, 2, 1) @ query[:, low:]
-        slopes[:, :, 2 * WIDTH : 3 * WIDTH] = share.transpose(0, 2, 1) @ own
-        slopes[:, low:, 3 * WIDTH :] = own
-        slopes = slopes.reshape(len(piece), -1)
-        turned = turned + slopes.T @ piece
+    n, near, slopes, ids, (asking, into) = seen.shape[1], np.zeros(WINDOW), [], [], joined
+    turned, below = np.zeros_like(asking), np.zeros_like(into)
+    for rows, low, (piece, across, asked, odds, total, both, _) in groups:
+        down, flat = back[rows, low:].reshape(-1, WIDTH), both.reshape(-1, 2 * WIDTH)
+        below += flat.T @ down
+        under = (down @ into.T).reshape(both.shape)
+        wanted = under[:, :, :WIDTH] / total[:, :, None]
+        pull = wanted @ across
+        pull -= np.einsum("wik,wik->wi", wanted, both[:, :, :WIDTH])[:, :, None]
+        pull *= odds
+        slope = pull.transpose(0, 2, 1) @ asked
+        slope += odds.transpose(0, 2, 1) @ wanted
+        asks = (pull @ piece).reshape(-1, WIDTH)
+        turned += flat[:, WIDTH:].T @ asks
+        slope[:, low:] += (asks @ asking.T).reshape(asked.shape)
+        slope[:, low:] += under[:, :, WIDTH:]
         near += np.bincount(APART[low:n, :n].ravel(), pull.sum(axis=0).ravel(), WINDOW)
-        into.append(slopes @ heads.T)
+        slopes.append(slope.reshape(-1, WIDTH))
         ids.append(seen[rows].ravel())
-    for name, slope in zip(HEADS, np.split(turned.T, len(HEADS), axis=1)):
+    for name, slope in zip(HEADS, (turned @ weights["key"], turned.T @ weights["query"], below[:WIDTH], below[WIDTH:])):
         move(name, slope)
     move("near", near.astype(np.float32))
     ids = np.concatenate(ids)
     order = np.argsort(ids, kind="stable")
     ids, first = np.unique(ids[order], return_index=True)
-    move("piece", np.add.reduceat(np.concatenate(into).take(order, axis=0), first), ids)
+    move("piece", np.add.reduceat(np.concatenate(slopes).take(order, axis=0), first), ids)

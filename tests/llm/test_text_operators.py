@@ -222,6 +222,24 @@ def test_scores_beyond_the_range_of_powers():
     assert np.allclose(got, attention.log_probability(weights, starts, text, np.array([150]), end)[0], atol=1e-3)
 
 
+def test_training_follows_the_loss():
+    counts, end, sizes = np.arange(90, 30, -1), 59, np.array([150, 20])
+    starts, weights = attention.class_starts(counts), attention.first_weights(counts)
+    text, state = np.random.default_rng(4).integers(0, 60, 170) ** 2 // 60, {}
+    attention.train({k: w.copy() for k, w in weights.items()}, starts, text, sizes, end, 0.1, state)
+
+    def loss(name, at, more):
+        moved = {k: w.copy() for k, w in weights.items()}
+        moved[name][at] += more
+        return -attention.log_probability(moved, starts, text, sizes, end)[0].mean() * math.log(10)
+
+    for name in ("piece", *attention.HEADS, "near", "kind", "kind_bias"):
+        for at in ((3, 5), (7, 2), (0, 0)):
+            at = at[: weights[name].ndim]
+            slope = (loss(name, at, 0.02) - loss(name, at, -0.02)) / 0.04
+            assert math.isclose(math.sqrt(max(0, state[name][at] - 1e-8)), abs(slope), rel_tol=0.02, abs_tol=2e-4), (name, at)
+
+
 def test_many_words_are_spelled_in_short_texts():
     class Library:
         def __init__(self, library):
